@@ -28,21 +28,25 @@ def _ts_lit(t: dt.datetime) -> Column:
     return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def assign_daily_runs(df: DataFrame, ts: str, first_run: dt.datetime, runs: int) -> DataFrame:
+def assign_daily_runs(df: DataFrame, ts: str, first_run: dt.datetime, runs: int,
+                      open_end: bool = False) -> DataFrame:
     """Tag each row with the daily runs whose lookback holds it.
 
     Run k has now_k = first_run + k days and reads rows with now_k - 1 day <= ts <= now_k.
     A row lands in one run, or in two when it sits exactly on a run boundary. Rows outside
-    every run are dropped. The column ``run`` is an int.
+    every run are dropped, except that with ``open_end`` the last run also takes every later
+    row. The column ``run`` is an int.
     """
     us = F.timestamp_diff("MICROSECOND", _ts_lit(first_run), F.col(ts))
     lo = F.ceil(us / F.lit(_DAY_US)).cast("int")
     hi = (F.floor(us / F.lit(_DAY_US)) + 1).cast("int")
     lo_c = F.greatest(lo, F.lit(0))
     hi_c = F.least(hi, F.lit(runs - 1))
-    in_span = (F.col(ts) >= _ts_lit(first_run - dt.timedelta(days=1))) & (
-        F.col(ts) <= _ts_lit(first_run + dt.timedelta(days=runs - 1))
-    )
+    in_span = F.col(ts) >= _ts_lit(first_run - dt.timedelta(days=1))
+    if not open_end:
+        in_span = in_span & (F.col(ts) <= _ts_lit(first_run + dt.timedelta(days=runs - 1)))
+    else:
+        lo_c = F.least(lo_c, F.lit(runs - 1))
     return (
         df.where(in_span)
         .withColumn("run", F.explode(F.sequence(lo_c, hi_c)))

@@ -52,10 +52,12 @@ class Runs:
 
     first: dt.datetime
     count: int = 1
+    open_end: bool = False
 
     @staticmethod
-    def single(now: dt.datetime) -> "Runs":
-        return Runs(now, 1)
+    def single(now: dt.datetime, open_end: bool = True) -> "Runs":
+        """One run as of ``now``; its lookback has no upper bound unless ``open_end`` is False."""
+        return Runs(now, 1, open_end)
 
     @staticmethod
     def span(clock: RunClock) -> "Runs":
@@ -67,7 +69,7 @@ def _tag(bronze: DataFrame, runs: Runs | None) -> DataFrame:
     b = bronze.select(F.col("id").alias("bronze_id"), "city", "ingested_at", "raw_data")
     if runs is None:
         return b.withColumn("run", F.lit(0))
-    return assign_daily_runs(b, "ingested_at", runs.first, runs.count)
+    return assign_daily_runs(b, "ingested_at", runs.first, runs.count, runs.open_end)
 
 
 def _keep_cols():
@@ -199,16 +201,18 @@ def _next_id(existing: DataFrame | None) -> int:
 
 
 def run_silver(kind: str, bronze: DataFrame, target: VersionedTable, quarantine: VersionedTable,
-               now: dt.datetime) -> DataFrame:
+               now: dt.datetime, open_end: bool = True) -> DataFrame:
     """Run one silver job as of ``now`` on ``target`` and commit the result as a new version.
 
     Invalid payloads of the batch go to ``quarantine`` with their first fault. The target is
     replaced only by the commit, so a failure leaves it untouched.
     """
-    runs = Runs.single(now)
+    runs = Runs.single(now, open_end)
     label = f"{kind}@{now.isoformat()}"
     since = now - dt.timedelta(days=1)
     tagged = bronze.where(F.col("ingested_at") >= F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz"))
+    if not open_end:
+        tagged = tagged.where(F.col("ingested_at") <= F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz"))
     if kind == "landmarks":
         rejects = landmark_rejects(tagged)
     else:

@@ -17,6 +17,7 @@ def build_session(master: str | None = None, app: str = "citylake", shuffle_part
         b = b.master(master)
     conf = {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.timestampType": "TIMESTAMP_NTZ",
         "spark.sql.adaptive.enabled": "true",

@@ -33,7 +33,15 @@ class VersionedTable:
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v={version:08d}"
 
+    def _exists(self, path: str) -> bool:
+        """Whether ``path`` exists on the table's file system (HDFS, object store or local)."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
     def commits(self) -> DataFrame | None:
+        if not self._exists(self._log):
+            return None
         try:
             return self.spark.read.parquet(self._log)
         except AnalysisException:

@@ -55,3 +55,20 @@ def publish_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "silver_hourly": silver("hourly", weather),
     }
     return publish(spark, sources, f"{lake_dir(spark)}/warehouse")
+
+
+def decode_published(df: DataFrame, nanos: list[str], texts: list[str]) -> DataFrame:
+    """Decode published timestamps back to zone-less timestamps.
+
+    ``nanos`` columns hold integer epoch nanoseconds; ``texts`` columns hold text that is
+    either digits (nanoseconds), an ISO timestamp, or other numeric text (nanoseconds,
+    rounded to the second). Each column ``c`` becomes ``from_c``.
+    """
+    from citylake.functions import epoch_nanos_to_timestamp, tolerant_timestamp
+
+    keep = [c for c in df.columns if c not in nanos + texts]
+    return df.select(
+        *keep,
+        *[epoch_nanos_to_timestamp(F.col(c)).alias(f"from_{c}") for c in nanos],
+        *[tolerant_timestamp(F.col(c)).alias(f"from_{c}") for c in texts],
+    )

@@ -47,10 +47,10 @@ def replay_runs(kind: str, bronze: DataFrame, target: VersionedTable, quarantine
 
 def _stage(table: VersionedTable, label: str, build) -> DataFrame:
     """Commit ``build()`` under ``label`` unless already committed; return the stored result."""
-    if not table.label_committed(label):
-        table.commit(build(), label)
-    log = table.commits().where(F.col("label") == label).agg(F.max("version")).first()[0]
-    return table.spark.read.parquet(f"{table.path}/v={int(log):08d}")
+    version = table.version_of(label)
+    if version is None:
+        version = table.commit(build(), label)
+    return table.read(version)
 
 
 def _backfill_job(kind: str, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +133,7 @@ def _register(layer: str, name: str, path: str) -> None:
 
 
 def _path_of(table: VersionedTable, label: str) -> str:
-    v = table.commits().where(F.col("label") == label).agg(F.max("version")).first()[0]
-    return f"{table.path}/v={int(v):08d}"
+    return table.path_of(table.version_of(label))
 
 
 def refresh_all_job(spark: SparkSession, data_dir: str) -> DataFrame:

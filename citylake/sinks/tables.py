@@ -47,24 +47,37 @@ class VersionedTable:
         except AnalysisException:
             return None
 
-    def latest(self) -> tuple[int, str] | None:
-        """(version, label) of the newest commit, or None when nothing is committed."""
+    def _entries(self) -> list[tuple[int, str]]:
+        """All (version, label) commits; the log holds one small row per commit."""
         log = self.commits()
         if log is None:
-            return None
-        row = log.orderBy(F.col("version").desc()).select("version", "label").first()
-        return None if row is None else (int(row["version"]), row["label"])
+            return []
+        return [(int(r["version"]), r["label"]) for r in log.select("version", "label").collect()]
 
-    def label_committed(self, label: str) -> bool:
-        log = self.commits()
-        return log is not None and log.where(F.col("label") == label).limit(1).count() > 0
+    def latest(self) -> tuple[int, str] | None:
+        """(version, label) of the newest commit, or None when nothing is committed."""
+        entries = self._entries()
+        return max(entries) if entries else None
 
-    def read(self) -> DataFrame | None:
-        """The newest committed version, or None for an empty (never written) table."""
-        latest = self.latest()
-        if latest is None:
-            return None
-        return self.spark.read.parquet(self._version_path(latest[0]))
+    def version_of(self, label: str) -> int | None:
+        """Newest version committed under ``label``."""
+        versions = [v for v, lab in self._entries() if lab == label]
+        return max(versions) if versions else None
+
+    def label_committed(self, label: str) -> bool:
+        return self.version_of(label) is not None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """A committed version (default: the newest), or None for a never-written table."""
+        if version is None:
+            latest = self.latest()
+            if latest is None:
+                return None
+            version = latest[0]
+        return self.spark.read.parquet(self._version_path(version))
+
+    def path_of(self, version: int) -> str:
+        return self._version_path(version)
 
     def commit(self, df: DataFrame, label: str, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and make it visible; returns the version number."""

@@ -37,8 +37,11 @@ def _validate_snapshot(csv: DataFrame, schema) -> None:
 
 # ---------------------------------------------------------------- restaurants
 
-def load_restaurants(csv: DataFrame, now: dt.datetime) -> DataFrame:
-    """Typed restaurant snapshot: id in (source_file, line_no) order, NA tokens as NULL."""
+def load_restaurants(csv: DataFrame, now: dt.datetime, numbered: bool = True) -> DataFrame:
+    """Typed restaurant snapshot: id in (source_file, line_no) order, NA tokens as NULL.
+
+    With ``numbered=False`` the id is NULL and (source_file, line_no) stay as the order key.
+    """
     _validate_snapshot(csv, schemas.RESTAURANT_CSV)
     typed = csv.select(
         "source_file", "line_no",
@@ -48,9 +51,11 @@ def load_restaurants(csv: DataFrame, now: dt.datetime) -> DataFrame:
         plain_decimal(na_to_null(F.col("latitude"))).alias("latitude"),
         _now_lit(now).alias("ingested_at"),
     )
-    numbered = number_rows(typed, [F.col("source_file"), F.col("line_no")], "id")
-    return numbered.select("id", "resturantid", "restaurant_name", "category", "city", "area",
-                           "longitude", "latitude", "ingested_at")
+    cols = ["id", "resturantid", "restaurant_name", "category", "city", "area", "longitude", "latitude",
+            "ingested_at"]
+    if not numbered:
+        return typed.withColumn("id", F.lit(None).cast("long")).select(*cols, "source_file", "line_no")
+    return number_rows(typed, [F.col("source_file"), F.col("line_no")], "id").select(*cols)
 
 
 def restaurant_conversion_report(csv: DataFrame, loaded: DataFrame) -> DataFrame:

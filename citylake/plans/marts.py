@@ -47,7 +47,8 @@ def city_profile(daily: DataFrame, current: DataFrame, landmarks: DataFrame, res
     )
     furthest = keep_first(
         daily.withColumn("city", trim_spaces(F.col("city"))), key,
-        [F.col("daily_date").desc_nulls_first(), F.col("ingested_at").desc_nulls_last(), F.col("daily_id").desc()],
+        [F.col("daily_date").desc_nulls_first(), F.col("ingested_at").desc_nulls_last(), F.col("daily_id").desc(),
+         *[F.col(c).desc() for c in ("_run", "bronze_id", "idx") if c in daily.columns]],
     ).select(
         *key, "daily_date",
         F.col("max_temp").alias("daily_max_temp_c"),
@@ -77,13 +78,18 @@ def city_profile(daily: DataFrame, current: DataFrame, landmarks: DataFrame, res
 
 
 def staged_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four staging models the mart reads, over the full payload history."""
+    """The four staging models the mart reads, over the full payload history.
+
+    The mart never shows their ids, so they are left un-numbered and ties are broken by the
+    order keys the ids would follow.
+    """
     weather = read_table(spark, data_dir, "weather_raw")
+    landmarks = read_table(spark, data_dir, "landmark_raw")
     return {
-        "daily": G.stg_daily_weather(S.daily_history(weather)),
-        "current": G.stg_current_weather(S.current_history(weather)),
-        "landmarks": G.stg_landmarks(S.landmark_history(read_table(spark, data_dir, "landmark_raw"))),
-        "restaurants": G.stg_restaurants(G.bronze_restaurants(spark, data_dir)),
+        "daily": G.stg_daily_weather(S.daily_history(weather, numbered=False)),
+        "current": G.stg_current_weather(S.current_history(weather, numbered=False)),
+        "landmarks": G.stg_landmarks(S.landmark_history(landmarks, numbered=False)),
+        "restaurants": G.stg_restaurants(G.bronze_restaurants(spark, data_dir, numbered=False)),
     }
 
 

@@ -139,30 +139,41 @@ def landmark_rejects(bronze: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- numbering
 
-def _numbered(batch: DataFrame, columns: list[str], start=1, by_run: bool = False) -> DataFrame:
-    """Replace the order key by silver ids start, start+1, ... in (run,) bronze id, index order."""
-    order = ([F.col("run")] if by_run else []) + [F.col("bronze_id"), F.col("idx")]
+ORDER_KEY = ["bronze_id", "idx"]
+
+
+def _numbered(batch: DataFrame, columns: list[str], start=1, by_run: bool = False,
+              numbered: bool = True) -> DataFrame:
+    """Replace the order key by silver ids start, start+1, ... in (run,) bronze id, index order.
+
+    With ``numbered=False`` the id is left NULL and the order key columns are kept instead;
+    models that only compare ids (never show them) then skip the global numbering.
+    """
+    order = ([F.col("run")] if by_run else []) + [F.col(c) for c in ORDER_KEY]
+    if not numbered:
+        return batch.select(*[F.lit(None).cast("long").alias(c) if c == "id" else c for c in columns],
+                            *([F.col("run").alias("_run")] if by_run else []), *ORDER_KEY)
     return number_rows(batch, order, "id", start=start).select(*columns)
 
 
-def daily_history(bronze: DataFrame) -> DataFrame:
+def daily_history(bronze: DataFrame, numbered: bool = True) -> DataFrame:
     """Silver daily rules over every stored payload, no lookback: one row per (city, date)."""
-    return _numbered(daily_batch(bronze, None), DAILY_COLUMNS)
+    return _numbered(daily_batch(bronze, None), DAILY_COLUMNS, numbered=numbered)
 
 
-def hourly_history(bronze: DataFrame) -> DataFrame:
+def hourly_history(bronze: DataFrame, numbered: bool = True) -> DataFrame:
     """Silver hourly rules over every stored payload, no lookback: one row per (city, hour)."""
-    return _numbered(hourly_batch(bronze, None), HOURLY_COLUMNS)
+    return _numbered(hourly_batch(bronze, None), HOURLY_COLUMNS, numbered=numbered)
 
 
-def current_history(bronze: DataFrame) -> DataFrame:
+def current_history(bronze: DataFrame, numbered: bool = True) -> DataFrame:
     """Per (city, ingest date) the current conditions of the last valid payload of that date."""
-    return _numbered(current_batch(bronze, None, per_day=True), CURRENT_COLUMNS)
+    return _numbered(current_batch(bronze, None, per_day=True), CURRENT_COLUMNS, numbered=numbered)
 
 
-def landmark_history(bronze: DataFrame) -> DataFrame:
+def landmark_history(bronze: DataFrame, numbered: bool = True) -> DataFrame:
     """Silver landmark rules over every stored payload: one row per (city, exact name)."""
-    return _numbered(landmark_batch(bronze, None), LANDMARK_COLUMNS)
+    return _numbered(landmark_batch(bronze, None), LANDMARK_COLUMNS, numbered=numbered)
 
 
 # ---------------------------------------------------------------- replays (backfills)

@@ -29,6 +29,20 @@ from citylake.sinks import materialize
 from citylake.sources import read_table
 
 
+# Order-key columns that stand in for an id left un-numbered (see silver._numbered).
+_ORDER_KEYS = ("_run", "bronze_id", "idx", "source_file", "line_no")
+
+
+def _carry(df: DataFrame) -> list[str]:
+    return [c for c in _ORDER_KEYS if c in df.columns]
+
+
+def _by_id(df: DataFrame, id_col: str, ascending: bool = False) -> list:
+    """Order by the id, then by the order key that an un-numbered id stands for."""
+    cols = [id_col] + _carry(df)
+    return [F.col(c).asc() if ascending else F.col(c).desc() for c in cols]
+
+
 def stg_daily_weather(silver_daily: DataFrame) -> DataFrame:
     """One row per (trimmed city, date): latest ingestion, ties by greatest id."""
     df = silver_daily.select(
@@ -38,9 +52,9 @@ def stg_daily_weather(silver_daily: DataFrame) -> DataFrame:
         F.col("temp_max").alias("max_temp"),
         F.col("temp_min").alias("min_temp"),
         F.col("wind_speed_max").alias("max_wind_speed"),
-        "ingested_at",
+        "ingested_at", *_carry(silver_daily),
     )
-    return keep_first(df, ["city", "daily_date"], [F.col("ingested_at").desc_nulls_last(), F.col("daily_id").desc()])
+    return keep_first(df, ["city", "daily_date"], [F.col("ingested_at").desc_nulls_last(), *_by_id(df, "daily_id")])
 
 
 def stg_hourly_weather(silver_hourly: DataFrame) -> DataFrame:
@@ -50,9 +64,9 @@ def stg_hourly_weather(silver_hourly: DataFrame) -> DataFrame:
         trim_spaces(F.col("city")).alias("city"),
         "date", "temp",
         F.col("humidity").cast("double").alias("humidity"),
-        "rain", "showers", "snowfall", "ingested_at",
+        "rain", "showers", "snowfall", "ingested_at", *_carry(silver_hourly),
     )
-    return keep_first(df, ["city", "date"], [F.col("ingested_at").desc_nulls_last(), F.col("hourly_weather_id").desc()])
+    return keep_first(df, ["city", "date"], [F.col("ingested_at").desc_nulls_last(), *_by_id(df, "hourly_weather_id")])
 
 
 def stg_current_weather(current_history: DataFrame) -> DataFrame:
@@ -63,15 +77,15 @@ def stg_current_weather(current_history: DataFrame) -> DataFrame:
         trim_spaces(F.col("city")).alias("city"),
         F.col("date").alias("observed_at"),
         "temperature", "is_day", "rain", "snowfall", "showers", "wind_speed", "humidity",
-        midnight(F.col("ingested_at")).alias("ingested_at"),
+        midnight(F.col("ingested_at")).alias("ingested_at"), *_carry(current_history),
     )
     means = hist.groupBy("city").agg(
         F.avg("temperature").alias("avg_temperature"), F.avg("wind_speed").alias("avg_wind_speed")
     )
-    latest = keep_first(hist, ["city"], [F.col("ingested_at").desc_nulls_last(), F.col("current_weather_id").desc()])
+    latest = keep_first(hist, ["city"], [F.col("ingested_at").desc_nulls_last(), *_by_id(hist, "current_weather_id")])
     return latest.join(means, latest["city"].eqNullSafe(means["city"])).drop(means["city"]).select(
         "current_weather_id", "city", "observed_at", "temperature", "is_day", "rain", "snowfall", "showers",
-        "wind_speed", "humidity", "ingested_at", "avg_temperature", "avg_wind_speed",
+        "wind_speed", "humidity", "ingested_at", "avg_temperature", "avg_wind_speed", *_carry(hist),
     )
 
 
@@ -82,10 +96,11 @@ def stg_landmarks(silver_landmarks: DataFrame) -> DataFrame:
         F.col("id").alias("landmark_id"),
         trim_spaces(F.col("landmark_name")).alias("landmark_name"),
         F.upper(trim_spaces(F.col("city"))).alias("city"),
-        "category", "address", "latitude", "longitude", "ingested_at",
+        "category", "address", "latitude", "longitude", "ingested_at", *_carry(silver_landmarks),
     )
-    latest = keep_first(df, ["city", "landmark_name"], [F.col("ingested_at").desc_nulls_last(), F.col("landmark_id").desc()])
-    w = Window.partitionBy("city", F.coalesce(F.col("category"), F.lit(""))).orderBy("landmark_id")
+    latest = keep_first(df, ["city", "landmark_name"], [F.col("ingested_at").desc_nulls_last(), *_by_id(df, "landmark_id")])
+    w = Window.partitionBy("city", F.coalesce(F.col("category"), F.lit(""))).orderBy(
+        *_by_id(latest, "landmark_id", ascending=True))
     return latest.withColumn("rank_in_category", F.row_number().over(w))
 
 
@@ -95,10 +110,10 @@ def stg_restaurants(bronze_restaurants: DataFrame) -> DataFrame:
         F.col("id").alias("restaurant_row_id"),
         F.col("resturantid").alias("restaurant_source_id"),
         *[trim_spaces(F.col(c)).alias(c) for c in ("restaurant_name", "category", "city", "area")],
-        "longitude", "latitude", "ingested_at",
+        "longitude", "latitude", "ingested_at", *_carry(bronze_restaurants),
     )
     return keep_first(df, ["restaurant_source_id", "city"],
-                      [F.col("ingested_at").desc_nulls_last(), F.col("restaurant_row_id").desc()])
+                      [F.col("ingested_at").desc_nulls_last(), *_by_id(df, "restaurant_row_id")])
 
 
 def hotel_listings(bronze_hotels: DataFrame) -> DataFrame:
@@ -168,8 +183,9 @@ def stg_landmarks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(model, "silver_layer", "stg_famous_landmark_data")
 
 
-def bronze_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.load_restaurants(read_table(spark, data_dir, "restaurant_csv"), RunClock.from_session(spark).now)
+def bronze_restaurants(spark: SparkSession, data_dir: str, numbered: bool = True) -> DataFrame:
+    return B.load_restaurants(read_table(spark, data_dir, "restaurant_csv"), RunClock.from_session(spark).now,
+                              numbered=numbered)
 
 
 def bronze_hotels(spark: SparkSession, data_dir: str) -> DataFrame:

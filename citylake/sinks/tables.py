@@ -25,6 +25,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._known: list[tuple[int, str]] | None = None  # commit log as last read or written here
 
     @property
     def _log(self) -> str:
@@ -48,11 +49,15 @@ class VersionedTable:
             return None
 
     def _entries(self) -> list[tuple[int, str]]:
-        """All (version, label) commits; the log holds one small row per commit."""
-        log = self.commits()
-        if log is None:
-            return []
-        return [(int(r["version"]), r["label"]) for r in log.select("version", "label").collect()]
+        """All (version, label) commits; the log holds one small row per commit.
+
+        Read once per handle; a handle's own commits keep it current (one writer per table).
+        """
+        if self._known is None:
+            log = self.commits()
+            self._known = [] if log is None else [
+                (int(r["version"]), r["label"]) for r in log.select("version", "label").collect()]
+        return self._known
 
     def latest(self) -> tuple[int, str] | None:
         """(version, label) of the newest commit, or None when nothing is committed."""
@@ -89,6 +94,7 @@ class VersionedTable:
         writer.parquet(self._version_path(version))
         entry = self.spark.createDataFrame([(version, label)], "version long, label string")
         entry.coalesce(1).write.mode("append").parquet(self._log)
+        self._entries().append((version, label))
         return version
 
 

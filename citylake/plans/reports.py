@@ -108,8 +108,11 @@ def forecast_schema_drift(weather: DataFrame) -> DataFrame:
     top = weather.select("id", F.from_json("raw_data", T.MapType(T.StringType(), T.StringType())).alias("m"))
     top = top.where(F.col("m").isNotNull())
     entries = top.select("id", F.explode("m").alias("k", "v"))
-    nested = entries.where(F.ltrim(F.col("v")).startswith("{")).select(
-        "id", F.concat(F.col("k"), F.lit("."), F.explode(F.json_object_keys("v"))).alias("path"))
+    nested = (
+        entries.where(F.ltrim(F.col("v")).startswith("{"))
+        .select("id", "k", F.explode(F.json_object_keys("v")).alias("child"))
+        .select("id", F.concat(F.col("k"), F.lit("."), F.col("child")).alias("path"))
+    )
     paths = entries.select("id", F.col("k").alias("path")).unionByName(nested).distinct()
     total = top.select("id").distinct().count()
     return paths.groupBy("path").agg(F.count(F.lit(1)).alias("payloads")).withColumn(

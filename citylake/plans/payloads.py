@@ -1,9 +1,10 @@
 """Parsing and validation of stored API payloads (forecast and POI search JSON).
 
-Each payload is parsed once with ``from_json`` into only the blocks a job needs. Forecast
-blocks are read as maps so that a missing key and a present key are told apart; values stay
-text and are cast afterwards (numbers may be written as 24140, 24140.0 or 24140.00). A
-payload that is not a JSON object lands in the corrupt-record field.
+Each payload is parsed once with ``from_json`` into only the fields a job needs, typed on the
+way in: times as text, every measure as double (numbers may be written as 24140, 24140.0 or
+24140.00; reading them as int would null the whole array). A required key that is absent and
+one that is JSON null both read as NULL, and both make the payload unusable. A payload that is
+not a JSON object lands in the corrupt-record field.
 
 Flattening builds one struct per array index with ``transform`` and ``inline``s it, so each
 output row carries only its own items, never a copy of the whole payload.
@@ -21,10 +22,17 @@ from citylake.functions import nonzero_flag, text_to_double, truncate_to_int
 from citylake.schemas import CURRENT_KEYS, DAILY_KEYS, HOURLY_KEYS
 
 _CORRUPT = "_corrupt"
-_ARRAY_BLOCK = T.MapType(T.StringType(), T.ArrayType(T.StringType()))
-_FLAT_BLOCK = T.MapType(T.StringType(), T.StringType())
 BLOCK_KEYS = {"daily": DAILY_KEYS, "hourly": HOURLY_KEYS, "current": CURRENT_KEYS}
 
+
+def _block_type(block: str) -> T.StructType:
+    """Typed schema of one forecast block: ``time`` as text, measures as double."""
+    if block == "current":
+        return T.StructType([T.StructField(k, T.StringType() if k == "time" else T.DoubleType())
+                             for k in CURRENT_KEYS])
+    return T.StructType([T.StructField(k, T.ArrayType(T.StringType() if k == "time" else T.DoubleType()))
+                         for k in BLOCK_KEYS[block]])
+
 POI_RESULT = T.StructType([
     T.StructField("poi", T.StructType([
         T.StructField("name", T.StringType()),
@@ -54,14 +62,14 @@ def _parse(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def parse_forecasts(bronze: DataFrame, blocks: Sequence[str] = ("daily", "hourly", "current")) -> DataFrame:
-    """Bronze forecast rows with ``is_object`` and one map column per requested block."""
-    fields = [T.StructField(b, _FLAT_BLOCK if b == "current" else _ARRAY_BLOCK) for b in blocks]
+    """Bronze forecast rows with ``is_object`` and one typed struct column per requested block."""
+    fields = [T.StructField(b, _block_type(b)) for b in blocks]
     return _parse(bronze, T.StructType(fields))
 
 
 def _missing(block: str) -> Column:
     m = F.col(block)
-    absent = [(~F.map_contains_key(m, k)) | m[k].isNull() for k in BLOCK_KEYS[block]]
+    absent = [m[k].isNull() for k in BLOCK_KEYS[block]]
     out = m.isNull()
     for a in absent:
         out = out | a

@@ -24,6 +24,8 @@ STATEMENT_OF = {
     "restaurant_duplicate_groups": "repeated_restaurant_ids",
     "unmatched_restaurant_cities": "restaurant_cities_without_location",
     "hotel_price_errors": "unparsable_hotel_prices",
+    "silver_daily": "last_day_daily_forecasts",
+    "forecast_revisions": "daily_forecast_revisions",
 }
 
 # Statements that read other statements.

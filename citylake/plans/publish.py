@@ -7,11 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.config import RunClock, fresh_dir, lake_dir
+from citylake.config import RunClock, lake_dir
 from citylake.plans import bronze as B
 from citylake.plans import silver as S
 from citylake.schemas import PUBLISHED_NAMES
-from citylake.sinks import VersionedTable
 from citylake.sources import read_table
 
 
@@ -40,11 +39,10 @@ def publish_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     now = RunClock.from_session(spark).now
     weather = read_table(spark, data_dir, "weather_raw")
     landmarks = read_table(spark, data_dir, "landmark_raw")
-    base = fresh_dir(spark, "publish")
 
     def silver(kind, bronze):
-        t = f"{base}/silver_{kind}"
-        return S.run_silver(kind, bronze, VersionedTable(spark, t), VersionedTable(spark, t + "_rejects"), now)
+        # One run on an empty target leaves exactly the run's own rows.
+        return S.silver_rows(kind, bronze, now)
 
     sources = {
         "bronze_hotels": B.load_hotels(read_table(spark, data_dir, "hotel_csv"), now),

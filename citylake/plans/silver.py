@@ -211,6 +211,19 @@ def _next_id(existing: DataFrame | None) -> int:
     return 1 if top is None else int(top) + 1
 
 
+def silver_rows(kind: str, bronze: DataFrame, now: dt.datetime, start: int = 1, open_end: bool = True) -> DataFrame:
+    """The rows one silver run as of ``now`` appends, ids from ``start`` (the table an empty
+    target holds after the run)."""
+    runs = Runs.single(now, open_end)
+    if kind == "daily":
+        return _numbered(daily_batch(bronze, runs), DAILY_COLUMNS, start)
+    if kind == "hourly":
+        return _numbered(hourly_batch(bronze, runs), HOURLY_COLUMNS, start)
+    if kind == "current":
+        return _numbered(current_batch(bronze, runs), CURRENT_COLUMNS, start)
+    return _numbered(landmark_batch(bronze, runs), LANDMARK_COLUMNS, start)
+
+
 def run_silver(kind: str, bronze: DataFrame, target: VersionedTable, quarantine: VersionedTable,
                now: dt.datetime, open_end: bool = True) -> DataFrame:
     """Run one silver job as of ``now`` on ``target`` and commit the result as a new version.
@@ -218,7 +231,6 @@ def run_silver(kind: str, bronze: DataFrame, target: VersionedTable, quarantine:
     Invalid payloads of the batch go to ``quarantine`` with their first fault. The target is
     replaced only by the commit, so a failure leaves it untouched.
     """
-    runs = Runs.single(now, open_end)
     label = f"{kind}@{now.isoformat()}"
     since = now - dt.timedelta(days=1)
     tagged = bronze.where(F.col("ingested_at") >= F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz"))
@@ -231,15 +243,7 @@ def run_silver(kind: str, bronze: DataFrame, target: VersionedTable, quarantine:
     quarantine.commit(rejects, label)
 
     existing = target.read()
-    start = _next_id(existing)
-    if kind == "daily":
-        batch = _numbered(daily_batch(bronze, runs), DAILY_COLUMNS, start)
-    elif kind == "hourly":
-        batch = _numbered(hourly_batch(bronze, runs), HOURLY_COLUMNS, start)
-    elif kind == "current":
-        batch = _numbered(current_batch(bronze, runs), CURRENT_COLUMNS, start)
-    else:
-        batch = _numbered(landmark_batch(bronze, runs), LANDMARK_COLUMNS, start)
+    batch = silver_rows(kind, bronze, now, _next_id(existing), open_end)
 
     if existing is None:
         result = batch

@@ -26,6 +26,8 @@ STATEMENT_OF = {
     "hotel_price_errors": "unparsable_hotel_prices",
     "silver_daily": "last_day_daily_forecasts",
     "forecast_revisions": "daily_forecast_revisions",
+    "load_hotels": "typed_hotel_snapshot",
+    "stg_hotels": "staged_hotels",
 }
 
 # Statements that read other statements.
@@ -34,6 +36,7 @@ _BUILDS_ON = {
     "restaurants_per_city_category": ["staged_restaurants"],
     "repeated_restaurant_ids": ["typed_restaurant_snapshot"],
     "restaurant_cities_without_location": ["staged_restaurants"],
+    "staged_hotels": ["typed_hotel_snapshot"],
 }
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, over the raw tables
+"""SQL statements (DuckDB dialect) stating what several jobs return, over the raw tables
 registered as views under their names. Used to test the Spark jobs; a statement may build on
 another one, which is then inlined as a common table expression."""
 
@@ -62,6 +62,6 @@ def statement(stem: str) -> str:
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name -> self-contained reference statement."""
+def statements_by_job() -> dict[str, str]:
+    """Job name -> self-contained statement."""
     return {job: statement(stem) for job, stem in STATEMENT_OF.items()}

@@ -28,6 +28,8 @@ STATEMENT_OF = {
     "forecast_revisions": "daily_forecast_revisions",
     "load_hotels": "typed_hotel_snapshot",
     "stg_hotels": "staged_hotels",
+    "stg_daily_weather": "staged_daily_forecasts",
+    "today_forecast": "run_day_forecasts",
 }
 
 # Statements that read other statements.
@@ -37,6 +39,8 @@ _BUILDS_ON = {
     "repeated_restaurant_ids": ["typed_restaurant_snapshot"],
     "restaurant_cities_without_location": ["staged_restaurants"],
     "staged_hotels": ["typed_hotel_snapshot"],
+    "staged_daily_forecasts": ["full_history_daily_forecasts"],
+    "run_day_forecasts": ["staged_daily_forecasts"],
 }
 
 

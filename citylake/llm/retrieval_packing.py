@@ -18,17 +18,21 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from citylake.config import ensure_checkpoint_dir
+from citylake.llm.text_batches import in_slices
 
 WINDOW = 4096  # tokens in a sequence
 END_ID = 2  # closes each document
 SHARD_DOCUMENTS = 1000  # documents in one shard of the index
 K1, B = 1.2, 0.75  # BM25: saturation of term counts, weight of the document length
-_CACHED_WORDS = 400_000  # words whose ids a task's process keeps
+_CACHED_WORDS = 600_000  # words whose ids a task's process keeps
+
+_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"  # letters whose lower case is one letter too
 
 _PIECES = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int32()), ("crc", pa.int64()), ("ids", pa.binary())]))
 _PACKED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
@@ -37,54 +41,60 @@ _PACKED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens lon
 class _WordTokenizer:
     """Token ids of texts, from the ids of their words.
 
-    White space always ends a token of this vocabulary, so each word is encoded once and kept.
-    Trailing full stops and commas are tokens of their own behind a letter.
+    White space always ends a token of this vocabulary, and so does a full stop or comma behind a
+    letter. Each word is therefore encoded once, in lower case and without its closing mark, and kept.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[str, bytes] = {"": b""}
+        self.ids: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.closes[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
 
-    def _encode(self, words: list[str]) -> None:
-        """Add the ids of ``words``; plain lower-case words go in groups, told apart by their closing token."""
-        plain = [w for w in words if w.isascii() and w.isalpha()]
-        groups = [plain[i:i + 64] for i in range(0, len(plain), 64)]
-        for group, e in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups],
-                                                                     add_special_tokens=False), strict=True):
+    def _learn(self, letters: list[str], others: list[str]) -> None:
+        """Add the ids of words; those of lower-case letters go in groups, told apart by their closing token."""
+        groups = [letters[i:i + 256] for i in range(0, len(letters), 256)]
+        encoded = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+        for group, e in zip(groups, encoded, strict=True):
             ids = np.array(e.ids, dtype="<u4")
-            ends = (np.flatnonzero(self.closes[ids]) + 1) * 4
-            data, start = ids.tobytes(), 0
-            for word, end in zip(group, ends.tolist(), strict=True):
-                self.ids[word] = data[start:end]
-                start = end
-        rest = [w for w in words if not (w.isascii() and w.isalpha())]
-        for word, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            ends = ((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist()
+            data = ids.tobytes()
+            self.ids.update(zip(group, [data[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+        for word, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.ids[word] = np.array(e.ids, dtype="<u4").tobytes()
 
-    def _learn(self, missing: set[str]) -> None:
-        stems = {}
-        for word in missing:
-            stem = word.rstrip(".,")
-            stems[word] = stem.lower() if stem.isascii() and stem.isalpha() else word
-        wanted = {*stems.values(), *(w[len(s):] for w, s in stems.items() if s != w)}
-        self._encode([w for w in wanted if w not in self.ids])
-        for word, stem in stems.items():
-            if word not in self.ids:
-                self.ids[word] = self.ids[stem] + self.ids[word[len(stem):]]
-
-    def __call__(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join([self.ids[w] for w in words])
-        except KeyError:
-            if len(self.ids) > _CACHED_WORDS:
-                self.ids = {"": b""}
-            self._learn({w for w in words if w not in self.ids})
-            return b"".join([self.ids[w] for w in words])
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text."""
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct, index = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
+        marked = pc.or_(pc.ends_with(distinct, "."), pc.ends_with(distinct, ","))
+        stem = pc.if_else(marked, pc.utf8_slice_codeunits(distinct, 0, -1), distinct)
+        plain = pc.match_substring_regex(stem, _LETTERS)
+        mark = pc.if_else(pc.and_(plain, marked), pc.utf8_slice_codeunits(distinct, -1), "")
+        stem = pc.if_else(plain, pc.utf8_lower(stem), distinct)
+        # Each distinct word is a stem and a closing mark, which may be empty.
+        parts = pa.concat_arrays([stem, mark]).dictionary_encode()
+        names, part = parts.dictionary.to_pylist(), parts.indices.to_numpy(zero_copy_only=False)
+
+        if len(self.ids) > _CACHED_WORDS:
+            self.ids = {}
+        known = self.ids.get
+        missing = pa.array([known(n) is None for n in names], pa.bool_())
+        letters = pc.match_substring_regex(parts.dictionary, _LETTERS)
+        new = lambda mask: parts.dictionary.filter(pc.and_(missing, mask)).to_pylist()
+        self._learn(new(letters), new(pc.invert(letters)))
+        ids = list(map(known, names))
+        data, size = np.frombuffer(b"".join(ids), dtype="<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        first = np.cumsum(size) - size
+
+        sequence = np.stack([part[:len(distinct)][index], part[len(distinct):][index]], axis=1).ravel()
+        sizes = size[sequence]
+        ends = np.cumsum(sizes)
+        tokens = data[np.repeat(first[sequence] - ends + sizes, sizes) + np.arange(sizes.sum())]
+        bounds = 2 * np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))
+        return np.split(tokens, np.append(0, ends)[bounds][:-1])
 
 
 @lru_cache(maxsize=2)
@@ -233,10 +243,10 @@ def pack_documents(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def tokenise(texts: pa.Array) -> pa.Array:
-        ids = _tokenizer(tokenizer_path)
-        return pa.array([_pieces(ids(t.as_py() or "") + end, window) for t in texts], _PIECES)
+        ids = _tokenizer(tokenizer_path)(texts)
+        return pa.array([_pieces(i.tobytes() + end, window) for i in ids], _PIECES)
 
-    udf = F.arrow_udf(tokenise, "array<struct<start:long,length:int,crc:long,ids:binary>>")
+    udf = F.arrow_udf(lambda texts: in_slices(tokenise, texts), "array<struct<start:long,length:int,crc:long,ids:binary>>")
     pieces = docs.select(F.col(doc_id).cast("long").alias("doc_id"), udf(F.col(text)).alias("pieces"))
     size = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["length"])
     pieces = pieces.select("doc_id", size.alias("doc_tokens"), F.inline("pieces")).checkpoint()

@@ -30,11 +30,12 @@ WINDOW = 4096  # tokens in a sequence
 END_ID = 2  # closes each document
 SHARD_DOCUMENTS = 1000  # documents in one shard of the index
 K1, B = 1.2, 0.75  # BM25: saturation of term counts, weight of the document length
-_CACHED_WORDS = 600_000  # words whose ids a task's process keeps
+_CACHED_WORDS = 300_000  # words whose ids a task's process keeps
 
 _LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"  # letters whose lower case is one letter too
 
-_PIECES = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int32()), ("crc", pa.int64()), ("ids", pa.binary())]))
+_PIECES = pa.list_(pa.struct([("doc_tokens", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
+                              ("ids_crc32", pa.int64()), ("ids", pa.binary())]))
 _PACKED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
@@ -109,7 +110,8 @@ def _pieces(data: bytes, window: int) -> list[dict]:
     for start in range(0, size, window):
         part = data[4 * start:4 * (start + window)]
         full = len(part) == 4 * window
-        pieces.append({"start": start, "length": len(part) // 4, "crc": zlib.crc32(part), "ids": None if full else part})
+        pieces.append({"doc_tokens": size, "start": start, "length": len(part) // 4, "ids_crc32": zlib.crc32(part),
+                       "ids": None if full else part})
     return pieces
 
 
@@ -246,15 +248,14 @@ def pack_documents(
         ids = _tokenizer(tokenizer_path)(texts)
         return pa.array([_pieces(i.tobytes() + end, window) for i in ids], _PIECES)
 
-    udf = F.arrow_udf(lambda texts: in_slices(tokenise, texts), "array<struct<start:long,length:int,crc:long,ids:binary>>")
-    pieces = docs.select(F.col(doc_id).cast("long").alias("doc_id"), udf(F.col(text)).alias("pieces"))
-    size = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["length"])
-    pieces = pieces.select("doc_id", size.alias("doc_tokens"), F.inline("pieces")).checkpoint()
+    udf = F.arrow_udf(lambda texts: in_slices(tokenise, texts),
+                      "array<struct<doc_tokens:long,start:long,length:long,ids_crc32:long,ids:binary>>")
+    pieces = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.inline(udf(F.col(text)))).checkpoint()
     pieces = pieces.withColumn("row", F.monotonically_increasing_id())
     full = pieces.where("ids is null").select(
-        "doc_id", "start", F.col("length").cast("long").alias("length"), F.col("crc").alias("ids_crc32"), "doc_tokens",
-        (F.lit(1 << 62) + F.col("row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    rests = pieces.where("ids is not null").drop("crc", "length")
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", (F.lit(1 << 62) + F.col("row")).alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"))
+    rests = pieces.where("ids is not null").drop("ids_crc32", "length")
     frequency, documents, mean_length = document_frequencies(rests)
     statistics = docs.sparkSession.sparkContext.broadcast((frequency, documents, mean_length))
     shards = max(1, -(-documents // shard_documents))

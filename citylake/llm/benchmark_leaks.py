@@ -31,7 +31,7 @@ UNITS = frozenset("""% $ € £ km m cm mm mi miles mile meters metres kilometer
 tons l ml liters litres gallons s sec seconds minutes min hours hour h days day weeks week months years year dollars
 cents euros percent degrees mph kmh""".split())
 
-_TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[%$€£]")
+_TOKEN = re.compile(r"[^\W\d_][^\W_]*|\d+(?:[.,]\d+)*|[%$€£]")
 _CAPITAL = re.compile(r"(?<=[^\s.!?:\"“»„)(]\s)[^\W\d_a-z]")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 

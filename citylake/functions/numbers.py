@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def _try_cast(c: Column, to: str) -> Column:
@@ -24,7 +24,7 @@ def plain_decimal(c: Column) -> Column:
 def digits_to_long(c: Column) -> Column:
     """Text with end spaces removed as a long when only ASCII digits remain, else NULL."""
     t = F.trim(c)
-    return F.when(t.rlike(r"^[0-9]+$"), _try_cast(t, "long"))
+    return F.when(t.rlike(r"^[0-9]+\z"), _try_cast(t, "long"))
 
 
 def text_to_double(c: Column) -> Column:
@@ -49,7 +49,7 @@ def price_residue(c: Column) -> Column:
 
 def is_number_text(c: Column) -> Column:
     """At least one digit and at most one dot (applied to a price residue)."""
-    return c.rlike(r"^[0-9]*[.]?[0-9]*$") & c.rlike(r"[0-9]")
+    return c.rlike(r"^[0-9]*[.]?[0-9]*\z") & c.rlike(r"[0-9]")
 
 
 def parse_price(c: Column) -> Column:
@@ -60,4 +60,4 @@ def parse_price(c: Column) -> Column:
 
 def weighted_score(reviews: Column, rating: Column) -> Column:
     """Review count (text) times rating; 0 when either is NULL, zero or non-numeric."""
-    return F.coalesce(_try_cast(reviews, "double") * rating.cast("double"), F.lit(0.0))
+    return F.coalesce(plain_decimal(reviews) * rating.cast("double"), F.lit(0.0))

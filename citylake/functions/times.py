@@ -17,7 +17,7 @@ def midnight(d: Column) -> Column:
 
 def epoch_nanos_to_timestamp(n: Column) -> Column:
     """Integer nanoseconds since 1970 to a timestamp, exact to the microsecond."""
-    micros = F.floor(n.cast("decimal(38,0)") / F.lit(1000)).cast("long")
+    micros = F.floor(n.cast("decimal(38,0)") / F.lit(1000)).try_cast("long")
     return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
@@ -31,12 +31,14 @@ def tolerant_timestamp(text: Column) -> Column:
     other numeric text is nanoseconds rounded to the nearest second (halves away from zero),
     anything else is NULL. Digits are tested first: a bare '2026' would otherwise read as a year.
     """
-    digits = text.rlike(r"^[0-9]+$")
+    digits = text.rlike(r"^[0-9]+\z")
     iso = text.try_cast("timestamp_ntz")
     as_double = text.try_cast("double")
-    rounded_seconds = F.round(as_double / F.lit(1e9), 0).cast("decimal(38,0)").try_cast("long")
+    # Beyond this many nanoseconds no timestamp exists.
+    in_range = F.abs(as_double) < F.lit(9.2e21)
+    rounded_seconds = F.round(F.when(in_range, as_double) / F.lit(1e9), 0).try_cast("long")
     return (
-        F.when(digits, epoch_nanos_to_timestamp(text.try_cast("decimal(38,0)")))
+        F.when(digits, epoch_nanos_to_timestamp(text.try_cast("decimal(22,0)")))
         .when(iso.isNotNull(), iso)
-        .when(as_double.isNotNull(), F.timestamp_add("SECOND", rounded_seconds, _epoch()))
+        .when(in_range, F.timestamp_add("SECOND", rounded_seconds, _epoch()))
     )

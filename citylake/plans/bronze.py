@@ -58,21 +58,12 @@ def load_restaurants(csv: DataFrame, now: dt.datetime, numbered: bool = True) ->
     return number_rows(typed, [F.col("source_file"), F.col("line_no")], "id").select(*cols)
 
 
-def restaurant_conversion_report(csv: DataFrame, loaded: DataFrame) -> DataFrame:
+def restaurant_conversion_report(csv: DataFrame) -> DataFrame:
     """Snapshot rows whose id or coordinates were present but did not convert."""
-    raw = csv.select(
-        "source_file", "line_no",
-        na_to_null(F.col("restaurant_id")).alias("restaurant_id_text"),
-        na_to_null(F.col("longitude")).alias("longitude_text"),
-        na_to_null(F.col("latitude")).alias("latitude_text"),
-    )
-    typed = csv.select(
-        "source_file", "line_no",
-        digits_to_long(na_to_null(F.col("restaurant_id"))).alias("resturantid"),
-        plain_decimal(na_to_null(F.col("longitude"))).alias("longitude"),
-        plain_decimal(na_to_null(F.col("latitude"))).alias("latitude"),
-    )
-    both = raw.join(typed, ["source_file", "line_no"])
+    text = {"restaurant_id": digits_to_long, "longitude": plain_decimal, "latitude": plain_decimal}
+    both = csv.select(
+        "source_file", "line_no", *[na_to_null(F.col(c)).alias(f"{c}_text") for c in text],
+        *[convert(na_to_null(F.col(c))).alias("resturantid" if c == "restaurant_id" else c) for c, convert in text.items()])
     bad = (
         (F.col("restaurant_id_text").isNotNull() & F.col("resturantid").isNull())
         | (F.col("longitude_text").isNotNull() & F.col("longitude").isNull())
@@ -107,7 +98,7 @@ def load_restaurants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _snapshot_table(spark, "restaurant_data")
     table.commit(loaded, f"snapshot@{clock.now.isoformat()}")
     VersionedTable(spark, table.path + "_unconverted").commit(
-        restaurant_conversion_report(csv, loaded), f"snapshot@{clock.now.isoformat()}")
+        restaurant_conversion_report(csv), f"snapshot@{clock.now.isoformat()}")
     return table.read()
 
 

@@ -2,9 +2,12 @@
 
 Each payload is parsed once with ``from_json`` into only the fields a job needs, typed on the
 way in: times as text, every measure as double (numbers may be written as 24140, 24140.0 or
-24140.00; reading them as int would null the whole array). A required key that is absent and
-one that is JSON null both read as NULL, and both make the payload unusable. A payload that is
-not a JSON object lands in the corrupt-record field.
+24140.00; reading them as int would null the whole array). A payload that is not a JSON object
+lands in the corrupt-record field.
+
+Current conditions may be null but their keys must exist. Both read as NULL, so a payload with a
+null among them has its keys listed in a second look at the text; others are parsed once. A place's
+name is read with its JSON type, since a number is no name.
 
 Flattening builds one struct per array index with ``transform`` and ``inline``s it, so each
 output row carries only its own items, never a copy of the whole payload.
@@ -22,6 +25,7 @@ from citylake.functions import nonzero_flag, text_to_double, truncate_to_int
 from citylake.schemas import CURRENT_KEYS, DAILY_KEYS, HOURLY_KEYS
 
 _CORRUPT = "_corrupt"
+_CURRENT_FOUND = "_current_keys"
 BLOCK_KEYS = {"daily": DAILY_KEYS, "hourly": HOURLY_KEYS, "current": CURRENT_KEYS}
 
 
@@ -35,7 +39,7 @@ def _block_type(block: str) -> T.StructType:
 
 POI_RESULT = T.StructType([
     T.StructField("poi", T.StructType([
-        T.StructField("name", T.StringType()),
+        T.StructField("name", T.VariantType()),
         T.StructField("categories", T.ArrayType(T.StringType())),
     ])),
     T.StructField("address", T.StructType([T.StructField("freeformAddress", T.StringType())])),
@@ -58,6 +62,12 @@ def _parse(df: DataFrame, schema: T.StructType) -> DataFrame:
         F.col(f"_payload.{_CORRUPT}").isNull() | F.json_object_keys("raw_data").isNotNull()
     )
     cols = [F.col(f"_payload.{f.name}").alias(f.name) for f in schema.fields]
+    if "current" in schema.fieldNames():
+        some_null = F.lit(False)
+        for k in CURRENT_KEYS:
+            some_null = some_null | F.col(f"_payload.current.{k}").isNull()
+        keys = F.json_object_keys(F.get_json_object("raw_data", "$.current"))
+        cols.append(F.when(some_null, keys).otherwise(F.array(*map(F.lit, CURRENT_KEYS))).alias(_CURRENT_FOUND))
     return out.select(*[c for c in df.columns if c != "raw_data"], is_object.alias("is_object"), *cols)
 
 
@@ -69,6 +79,9 @@ def parse_forecasts(bronze: DataFrame, blocks: Sequence[str] = ("daily", "hourly
 
 def _missing(block: str) -> Column:
     m = F.col(block)
+    if block == "current":
+        required = F.array(*map(F.lit, CURRENT_KEYS))
+        return F.coalesce(F.size(F.array_except(required, _CURRENT_FOUND)) > 0, F.lit(True))
     absent = [m[k].isNull() for k in BLOCK_KEYS[block]]
     out = m.isNull()
     for a in absent:
@@ -173,7 +186,7 @@ def poi_reason() -> Column:
     r = F.col("results")
     element_ok = F.forall(
         r,
-        lambda e: e["poi"]["name"].isNotNull() & e["address"].isNotNull()
+        lambda e: F.coalesce(F.schema_of_variant(e["poi"]["name"]) == "STRING", F.lit(False)) & e["address"].isNotNull()
         & e["position"]["lat"].isNotNull() & e["position"]["lon"].isNotNull(),
     )
     return (
@@ -194,7 +207,7 @@ def poi_rows(valid: DataFrame, keep: Sequence[str] = ("id", "city", "ingested_at
             e["position"]["lon"].alias("longitude"),
             e["address"]["freeformAddress"].alias("address"),
             F.get(e["poi"]["categories"], 0).alias("category"),
-            e["poi"]["name"].alias("landmark_name"),
+            F.try_variant_get(e["poi"]["name"], "$", "string").alias("landmark_name"),
         ),
     )
     return valid.select(*keep, F.inline(items))

@@ -225,13 +225,13 @@ def silver_rows(kind: str, bronze: DataFrame, now: dt.datetime, start: int = 1,
 
 
 def run_silver(kind: str, bronze: DataFrame, target: VersionedTable, quarantine: VersionedTable,
-               now: dt.datetime, open_end: bool = True) -> DataFrame:
+               now: dt.datetime, open_end: bool = True, label: str | None = None) -> DataFrame:
     """Run one silver job as of ``now`` on ``target`` and commit the result as a new version.
 
     Invalid payloads of the batch go to ``quarantine`` with their first fault. The target is
     replaced only by the commit, so a failure leaves it untouched.
     """
-    label = f"{kind}@{now.isoformat()}"
+    label = label or f"{kind}@{now.isoformat()}"
     since = now - dt.timedelta(days=1)
     tagged = bronze.where(F.col("ingested_at") >= F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz"))
     if not open_end:

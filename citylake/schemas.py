@@ -50,6 +50,16 @@ LOCATIONS = T.StructType([
     T.StructField("lon", T.DoubleType()),
 ])
 
+RECORDED_RESPONSES = T.StructType([
+    T.StructField("api", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("params", T.StringType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 API_RESPONSES = T.StructType([
     T.StructField("attempt_id", T.LongType()),
     T.StructField("api", T.StringType()),

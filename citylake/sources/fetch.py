@@ -16,9 +16,11 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citylake import schemas
+from citylake.sources.tables import read_table
 
 RESPONSES = ("api string, city string, latitude double, longitude double, requested_at timestamp_ntz, "
              "status int, body string")
@@ -70,9 +72,39 @@ def fetch(locations: DataFrame, api: str, request: Callable[[float, float], tupl
                 at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 try:
                     status, body = transport(url, params, timeout)
+                    if body and params.get("key"):  # an API may echo the request
+                        body = body.replace(params["key"], "***")
                 except Exception as exc:  # a failed request is a row, not a failed task
                     status, body = -1, type(exc).__name__
                 out.append((api, city, float(lat), float(lon), at, int(status), body))
             yield pd.DataFrame(out, columns=["api", "city", "latitude", "longitude", "requested_at", "status", "body"])
 
     return locations.select("city", "lat", "lon").repartition(partitions).mapInPandas(run, RESPONSES)
+
+
+def replay(locations: DataFrame, api: str, request: Callable[[float, float], tuple[str, dict]],
+           recorded: DataFrame) -> DataFrame:
+    """The answers that :func:`fetch` would get, from a table of recorded ones.
+
+    ``recorded`` holds one answer for each api, city, latitude, longitude and request parameters
+    (``name=value`` in name order, joined by ``&``, without key and coordinates). Status is null where
+    the request timed out or was never recorded.
+    """
+    _, params = request(0.0, 0.0)
+    fixed = "&".join(f"{k}={params[k]}" for k in sorted(params) if k not in ("key", "lat", "lon", "latitude", "longitude"))
+    answers = recorded.where((F.col("api") == api) & (F.col("params") == fixed)).select(
+        "city", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "status", "body")
+    return locations.select("city", "lat", "lon").join(answers, ["city", "lat", "lon"], "left").select(
+        F.lit(api).alias("api"), "city", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "status", "body")
+
+
+def replay_forecasts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and body of a seven-day forecast request for every location, from recorded answers."""
+    return replay(read_table(spark, data_dir, "locations"), schemas.WEATHER_SOURCE, forecast_request,
+                  read_table(spark, data_dir, "recorded_responses"))
+
+
+def replay_pois_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and body of a tourist-attraction search around every location, from recorded answers."""
+    return replay(read_table(spark, data_dir, "locations"), schemas.POI_SOURCE, poi_request("replayed"),
+                  read_table(spark, data_dir, "recorded_responses"))

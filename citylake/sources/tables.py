@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from citylake import schemas
 
@@ -11,6 +12,7 @@ _SCHEMAS = {
     "landmark_raw": schemas.BRONZE_PAYLOAD,
     "locations": schemas.LOCATIONS,
     "api_responses": schemas.API_RESPONSES,
+    "recorded_responses": schemas.RECORDED_RESPONSES,
     "restaurant_csv": schemas.RESTAURANT_CSV,
     "hotel_csv": schemas.HOTEL_CSV,
 }
@@ -20,6 +22,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
+def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet table at ``path`` as a stream of its files.
+
+    A table is a folder of part files or one file; streams watch folders, so a single file is
+    picked by its name out of the folder that holds it.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet`` with its declared schema.
 

@@ -2,9 +2,9 @@
 
 The stream only signals new bronze files; each micro-batch re-reads the bronze lookback
 (the recent-rows delete assumes the batch holds all recent rows) and runs the four silver
-jobs as of the newest ingest time seen. Every commit is labelled with the job and its
-``now``, and a micro-batch whose ``now`` is already committed is skipped, so a replayed
-batch after a restart changes nothing.
+jobs as of the newest ingest time stored. Every commit is labelled with the job and the
+micro-batch's number, and a micro-batch that is already committed is skipped, so a replayed batch
+after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -18,27 +18,25 @@ from citylake import schemas
 from citylake.config import fresh_dir
 from citylake.plans import silver as S
 from citylake.sinks import VersionedTable
-from citylake.sources.tables import table_path
+from citylake.sources.tables import stream_table, table_path
 
 KINDS = {"daily": "weather", "hourly": "weather", "current": "weather", "landmarks": "landmark"}
 
 
 def refresh_batch(spark: SparkSession, bronze: dict[str, DataFrame], targets: dict[str, VersionedTable],
-                  now: dt.datetime) -> None:
-    """Run the four silver jobs as of ``now`` unless already committed for it."""
+                  now: dt.datetime, batch_id: int) -> None:
+    """Run the four silver jobs as of ``now`` unless this micro-batch is already committed."""
     for kind, src in KINDS.items():
-        target = targets[kind]
-        if target.label_committed(f"{kind}@{now.isoformat()}"):
-            continue
-        S.run_silver(kind, bronze[src], target, VersionedTable(spark, target.path + "_rejects"), now)
+        target, label = targets[kind], f"{kind}#{batch_id}"
+        if not target.label_committed(label):
+            S.run_silver(kind, bronze[src], target, VersionedTable(spark, target.path + "_rejects"), now, label=label)
 
 
-def start(spark: SparkSession, weather_source: str, landmark_source: str, base: str, available_now: bool = True,
-          arrivals_folder: str | None = None):
+def start(spark: SparkSession, weather_source: str, landmark_source: str, base: str, available_now: bool = True):
     """Start the refresh stream; silver tables live under ``base``.
 
-    New files under the two bronze sources trigger micro-batches; when both tables sit as
-    single files in one folder, ``arrivals_folder`` names that folder instead.
+    New files of the two bronze tables trigger micro-batches. Each runs as of the newest ingest time
+    seen so far, so late files neither move the clock back nor are passed over.
     """
     targets = {k: VersionedTable(spark, f"{base}/silver_{k}") for k in KINDS}
 
@@ -49,21 +47,14 @@ def start(spark: SparkSession, weather_source: str, landmark_source: str, base:
         }
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max("ingested_at")).first()[0]
-        if newest is not None:
-            refresh_batch(spark, bronze(), targets, newest)
-
-    def watch(path, glob=None):
-        r = spark.readStream.schema(schemas.BRONZE_PAYLOAD)
-        if glob:
-            r = r.option("pathGlobFilter", glob)
-        return r.parquet(path).select("ingested_at")
-
-    if arrivals_folder:
-        arrivals = watch(arrivals_folder, "weather_raw.parquet").unionByName(
-            watch(arrivals_folder, "landmark_raw.parquet"))
-    else:
-        arrivals = watch(weather_source).unionByName(watch(landmark_source))
+        if batch.isEmpty():
+            return
+        tables = bronze()
+        newest = tables["weather"].select("ingested_at").unionByName(tables["landmark"].select("ingested_at"))
+        refresh_batch(spark, tables, targets, newest.agg(F.max("ingested_at")).first()[0], batch_id)
+
+    arrivals = stream_table(spark, weather_source, schemas.BRONZE_PAYLOAD).select("ingested_at").unionByName(
+        stream_table(spark, landmark_source, schemas.BRONZE_PAYLOAD).select("ingested_at"))
     writer = arrivals.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{base}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="20 minutes")
     return writer.start(), targets
@@ -72,7 +63,6 @@ def start(spark: SparkSession, weather_source: str, landmark_source: str, base:
 def silver_refresh_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the refresh stream until caught up; return the silver daily table it keeps."""
     base = fresh_dir(spark, "silver_refresh")
-    query, targets = start(spark, table_path(data_dir, "weather_raw"), table_path(data_dir, "landmark_raw"), base,
-                           arrivals_folder=data_dir)
+    query, targets = start(spark, table_path(data_dir, "weather_raw"), table_path(data_dir, "landmark_raw"), base)
     query.awaitTermination()
     return targets["daily"].read()

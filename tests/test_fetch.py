@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from citylake.sources.fetch import fetch, forecast_request, poi_request
+from citylake.sources.fetch import fetch, forecast_request, poi_request, replay_forecasts_job, replay_pois_job
 
 
 def test_fetch_returns_status_and_body_per_location(spark):
@@ -24,3 +24,10 @@ def test_fetch_returns_status_and_body_per_location(spark):
     assert all("secret-key" not in (r.body or "") for r in out.values())
     url, params = forecast_request(30.0, 1.0)
     assert "temperature_2m_max" in params["daily"] and params["timezone"] == "Africa/Cairo"
+
+
+def test_recorded_answers_cover_every_location(spark, data_root):
+    for job in (replay_forecasts_job, replay_pois_job):
+        out = job(spark, f"{data_root}/sf0.01")
+        assert out.count() == spark.read.parquet(f"{data_root}/sf0.01/locations.parquet").count()
+        assert out.where("status = 200 and body is not null").count() > 0

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from citylake.plans import bronze as B
 from citylake.schemas import RESTAURANT_HEADERS
 from citylake.sources.csv_files import read_snapshot_csv
-from citylake.streaming import first_success
+from citylake.streaming import first_success, silver_refresh
+from payload_builders import BRONZE, bronze_row, forecast, pois
 
 
 def test_csv_reader_keeps_quoted_fields_intact(spark):
@@ -38,15 +41,44 @@ def test_csv_reader_keeps_quoted_fields_intact(spark):
         (1, 1, "Juice", " Cairo ", "Downtown", None), (2, 2, None, None, None, 31.2)]
 
 
-def test_admission_stream_equals_batch_and_survives_restart(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    base = tempfile.mkdtemp(prefix="admit-", dir="/tmp")
-    q = first_success.start(spark, folder, f"{base}/sink", f"{base}/ck", file_glob="api_responses.parquet")
-    q.awaitTermination()
-    q = first_success.start(spark, folder, f"{base}/sink", f"{base}/ck", file_glob="api_responses.parquet")
-    q.awaitTermination()
-    got = spark.read.schema(first_success.ADMITTED).parquet(f"{base}/sink")
-    batch = first_success.admit(spark.read.parquet(f"{folder}/api_responses.parquet"), None)
-    assert got.count() == batch.count()
-    assert got.exceptAll(batch).count() == 0
-    assert got.groupBy("api", "city", "day").count().where(F.col("count") > 1).count() == 0
+def test_csv_columns_are_bound_by_their_header(spark, tmp_path):
+    # Made-up records whose header order differs from the table's.
+    (tmp_path / "source_file=a").mkdir()
+    (tmp_path / "source_file=a" / "x.csv").write_text(
+        "City,Restaurant ID,Restaurant Name,Category,Area,Latitude,Longitude\nCairo,7,Nile,Juice,Downtown,30.0,31.2\n")
+    row = read_snapshot_csv(spark, str(tmp_path), RESTAURANT_HEADERS).first()
+    assert (row.city, row.restaurant_id, row.restaurant_name, row.longitude) == ("Cairo", "7", "Nile", "31.2")
+    (tmp_path / "source_file=a" / "x.csv").write_text("City,Restaurant ID\nCairo,7\n")
+    with pytest.raises(ValueError):
+        read_snapshot_csv(spark, str(tmp_path), RESTAURANT_HEADERS)
+
+
+def _admitted(spark, source, base, **options):
+    for _ in range(2):  # the second run finds nothing new
+        first_success.start(spark, source, f"{base}/sink", f"{base}/ck", **options).awaitTermination()
+    return first_success.read_admitted(spark, f"{base}/sink")
+
+
+def test_admission_equals_batch_for_any_file_layout_and_order(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.01/api_responses.parquet"
+    log = spark.read.parquet(source)
+    want = first_success.admit(log, None)
+    late = F.hour("requested_at") >= 6
+    for part in (log.where(late), log.where(~late)):  # later hours arrive first
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "folder"))
+        time.sleep(1.1)
+    for name, path, options in (("a", source, {}), ("b", str(tmp_path / "folder"), {"files_per_trigger": 1})):
+        got = _admitted(spark, path, str(tmp_path / name), **options)
+        assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_silver_refresh_takes_late_files_of_a_folder(spark, tmp_path):
+    day = dt.datetime(2026, 3, 10, 1)
+    source, places = str(tmp_path / "weather"), str(tmp_path / "places")
+    spark.createDataFrame([bronze_row(1, "A", day, pois(["x"]), "TomTom API")], BRONZE).write.parquet(places)
+    for n, city in enumerate(("A", "B")):  # the second file has no newer time than the first
+        rows = [bronze_row(n + 1, city, day, forecast(day.date(), [20.0]))]
+        spark.createDataFrame(rows, BRONZE).write.mode("append").parquet(source)
+        query, targets = silver_refresh.start(spark, source, places, str(tmp_path / "silver"))
+        query.awaitTermination()
+    assert {r.city for r in targets["daily"].read().collect()} == {"A", "B"}

@@ -14,7 +14,6 @@ windows in a shuffle.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,59 +30,81 @@ UNITS = frozenset("""% $ € £ km m cm mm mi miles mile meters metres kilometer
 tons l ml liters litres gallons s sec seconds minutes min hours hour h days day weeks week months years year dollars
 cents euros percent degrees mph kmh""".split())
 
-_TOKEN = re.compile(r"[^\W\d_][^\W_]*|\d+(?:[.,]\d+)*|[%$€£]")
-_CAPITAL = re.compile(r"(?<=[^\s.!?:\"“»„)(]\s)[^\W\d_a-z]")
+# Words, numbers, signs of units, and marks behind which a capital letter begins a sentence.
+_TOKEN = re.compile(r"[^\W\d_][^\W_]*|\d+(?:[.,]\d+)*|[%$€£]|[.!?:\n\"“»„(]")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_WORD, _NUMBER, _CAPITAL, _MARK, _UNIT, _SIGN = map(np.uint64, range(6))  # kinds of tokens
+_KIND = np.uint64(7)  # the lowest bits of a token's code hold its kind
 
 
-@lru_cache(maxsize=200_000)
-def _word_hash(word: str) -> int:
-    return xxhash.xxh3_64_intdigest(word.encode())
-
-
-def _template(text: str) -> tuple[np.ndarray, dict[int, str], list]:
-    """Hash of each template token, the slot values by token number, and the tokens' start offsets."""
-    hashes, slots, starts, after_number = [], {}, [], False
-    names = {m.start() for m in _CAPITAL.finditer(text) if m[0].isupper()}
-    for n, m in enumerate(_TOKEN.finditer(text)):
-        word, at = m[0], m.start()
-        kind = None
-        if word[0].isdigit():
-            kind = "<number>"
-        elif after_number and word.lower() in UNITS or word in "$€£%":
-            kind = "<unit>"
-        elif at in names and len(word) > 1:
-            kind = "<name>"
-        after_number = kind == "<number>"
-        if kind:
-            slots[n] = word
-        hashes.append(_word_hash(kind or word.lower()))
-        starts.append(at)
-    return np.array(hashes, dtype=np.uint64), slots, starts
+def _hash(word: str) -> int:
+    return xxhash.xxh3_64_intdigest(word.encode()) & ~int(_KIND)
+
+
+_SLOTS = {kind: np.uint64(_hash(name)) for kind, name in ((_NUMBER, "<number>"), (_CAPITAL, "<name>"), (_SIGN, "<unit>"))}
+
+
+class _Codes(dict):
+    """Code of each token: the hash of its lower-case form, and its kind."""
+
+    def __missing__(self, token: str) -> int:
+        word = token.lower()
+        if token[0].isdigit():
+            kind = _NUMBER
+        elif token in "%$€£":
+            kind = _SIGN
+        elif not token[0].isalpha():
+            kind = _MARK
+        elif word in UNITS:
+            kind = _UNIT
+        else:
+            kind = _CAPITAL if token[0].isupper() and len(token) > 1 else _WORD
+        if len(self) > 300_000:
+            self.clear()
+        code = self[token] = _hash(word) | int(kind)
+        return code
+
+
+_CODES = _Codes()
+
+
+def _template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each template token, whether it is a slot, and its number among the text's tokens."""
+    tokens = _TOKEN.findall(text)
+    codes = np.fromiter(map(_CODES.__getitem__, tokens), np.uint64, len(tokens))
+    kind = codes & _KIND
+    hashes = codes ^ kind
+    before = np.append(_MARK, kind[:-1])
+    name = (kind == _CAPITAL) & (before != _MARK)
+    unit = (kind == _SIGN) | (kind == _UNIT) & (before == _NUMBER)
+    number = kind == _NUMBER
+    for mask, slot in ((number, _NUMBER), (name, _CAPITAL), (unit, _SIGN)):
+        hashes[mask] = _SLOTS[slot]
+    real = np.flatnonzero(kind != _MARK)
+    return hashes[real], (number | name | unit)[real], real
 
 
 def _windows(text: str, size: int, wanted: np.ndarray | None) -> list[dict]:
     """Windows with at least half of their tokens literal; only ``wanted`` hashes if given."""
-    hashes, slots, starts = _template(text)
+    hashes, is_slot, number = _template(text)
     count = len(hashes) - size + 1
-    if count < 1:
+    if count < 1 or wanted is not None and not len(wanted):
         return []
     rolled = np.zeros(count, dtype=np.uint64)
     for i in range(size):
         rolled = (rolled ^ hashes[i:i + count]) * _FACTOR
         rolled ^= rolled >> np.uint64(29)
-    at = np.arange(count)
+    before = np.append(0, np.cumsum(is_slot))
+    literal = 2 * (before[size:] - before[:-size]) <= size
     if wanted is not None:
-        if not len(wanted):
-            return []
-        at = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, rolled), len(wanted) - 1)] == rolled)
-    found = []
-    for p in at.tolist():
-        values = [(n - p, slots[n]) for n in range(p, p + size) if n in slots] if slots else []
-        if 2 * len(values) <= size:
-            found.append({"window": int(rolled[p].astype(np.int64)), "place": p, "start": starts[p],
-                          "slots": [v for _, v in values]})
-    return found
+        literal &= wanted[np.minimum(np.searchsorted(wanted, rolled), len(wanted) - 1)] == rolled
+    at = np.flatnonzero(literal)
+    if not len(at):
+        return []
+    places = [(m.start(), m[0]) for m in _TOKEN.finditer(text)]
+    values = rolled.view(np.int64)
+    return [{"window": int(values[p]), "place": p, "start": places[number[p]][0],
+             "slots": [places[number[q]][1] for q in range(p, p + size) if is_slot[q]]} for p in at.tolist()]
 
 
 _TYPE = pa.list_(pa.struct([("window", pa.int64()), ("place", pa.int32()), ("start", pa.int32()),

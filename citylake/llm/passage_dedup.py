@@ -57,7 +57,9 @@ def repeated_passages(
     place = F.struct("doc_id", "unit")
     firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         "first != last").select("digest", "first")
-    repeats = units.join(firsts, "digest").where(F.col("first") != place)
+    # The further key makes Spark shuffle both sides for the join, so it can split a very common unit.
+    key = F.xxhash64("digest").alias("key")
+    repeats = units.select("*", key).join(firsts.select("*", key), ["key", "digest"]).where(F.col("first") != place)
     # Successive units of one run differ from their rank among the document's repeats by a constant.
     ranked = repeats.select("doc_id", "unit", "start", "end", "words", "first.doc_id").toDF(
         "doc_id", "unit", "start", "end", "words", "first_doc_id")

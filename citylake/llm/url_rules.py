@@ -63,6 +63,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     fitting = hashed.join(listed, "short").where(F.col("digest") == F.col("rule_digest"))
     best = fitting.groupBy("host", "path").agg(
         F.max(F.struct(F.length("rule").alias("size"), "rule", "action")).alias("_best"))
-    judged = split.drop("rule", "verdict").join(best, ["host", "path"], "left")
+    # The further key makes Spark shuffle both sides for the join, so it can split a very common URL.
+    key = F.xxhash64("host", "path").alias("_key")
+    judged = split.drop("rule", "verdict").select("*", key).join(
+        best.select("*", key), ["_key", "host", "path"], "left").drop("_key")
     return judged.withColumn("rule", F.col("_best.rule")).withColumn(
         "verdict", F.coalesce("_best.action", F.lit(default))).drop("_best")

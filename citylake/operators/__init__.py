@@ -4,6 +4,8 @@ from citylake.operators.dedupe import duplicate_groups, keep_first
 from citylake.operators.numbering import number_rows
 from citylake.operators.replace import (
     assign_daily_runs,
+    range_lifetimes,
+    recent_lifetimes,
     replace_range,
     replace_recent,
     survivors_of_range_runs,
@@ -11,6 +13,6 @@ from citylake.operators.replace import (
 )
 
 __all__ = [
-    "assign_daily_runs", "duplicate_groups", "keep_first", "number_rows", "replace_range",
-    "replace_recent", "survivors_of_range_runs", "survivors_of_recent_runs",
+    "assign_daily_runs", "duplicate_groups", "keep_first", "number_rows", "range_lifetimes",
+    "recent_lifetimes", "replace_range", "replace_recent", "survivors_of_range_runs", "survivors_of_recent_runs",
 ]

@@ -58,13 +58,8 @@ def run_time(run: Column, first_run: dt.datetime) -> Column:
     return F.timestamp_add("DAY", run, _ts_lit(first_run))
 
 
-def survivors_of_range_runs(batches: DataFrame, key: str, city: str = "city") -> DataFrame:
-    """Rows of all runs' batches left after replaying their range deletes in run order.
-
-    ``batches`` holds every run's batch, already one row per (run, city, key). A row from
-    run k survives when k is the last run whose batch names its city and whose bounds cover
-    its key; a later covering run either replaced it or deleted it.
-    """
+def _covering_runs(batches: DataFrame, key: str, city: str) -> DataFrame:
+    """(_city, _key, _run) for each run whose batch names the city and whose bounds cover the key."""
     bounds = batches.groupBy("run").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
     members = batches.select(F.col("run").alias("_run"), F.col(city).alias("_city")).distinct()
     keys = batches.select(F.col(city).alias("_city"), F.col(key).alias("_key")).distinct()
@@ -73,36 +68,59 @@ def survivors_of_range_runs(batches: DataFrame, key: str, city: str = "city") ->
         F.broadcast(bounds.withColumnRenamed("run", "_run")),
         (F.col("_key") >= F.col("_lo")) & (F.col("_key") <= F.col("_hi")),
     ).select("_city", "_key", "_run")
-    last = (
-        covering.join(members, ["_run", "_city"], "left_semi")
-        .groupBy("_city", "_key")
-        .agg(F.max("_run").alias("_last_run"))
-    )
+    return covering.join(members, ["_run", "_city"], "left_semi")
+
+
+def survivors_of_range_runs(batches: DataFrame, key: str, city: str = "city") -> DataFrame:
+    """Rows of all runs' batches left after replaying their range deletes in run order.
+
+    ``batches`` holds every run's batch, already one row per (run, city, key). A row from
+    run k survives when k is the last run whose batch names its city and whose bounds cover
+    its key; a later covering run either replaced it or deleted it. No range covers a NULL
+    key, so such rows always survive.
+    """
+    last = _covering_runs(batches, key, city).groupBy("_city", "_key").agg(F.max("_run").alias("_last_run"))
     return (
-        batches.join(last, (F.col(city) == F.col("_city")) & (F.col(key) == F.col("_key")))
-        .where(F.col("run") == F.col("_last_run"))
+        batches.join(last, (F.col(city) == F.col("_city")) & (F.col(key) == F.col("_key")), "left")
+        .where((F.col("run") == F.col("_last_run")) | F.col(key).isNull())
         .drop("_city", "_key", "_last_run")
     )
 
 
-def survivors_of_recent_runs(
-    batches: DataFrame, time_col: Column, first_run: dt.datetime, city: str = "city"
-) -> DataFrame:
-    """Rows of all runs' batches left after replaying their recent-rows deletes in run order.
+def range_lifetimes(batches: DataFrame, key: str, city: str = "city") -> DataFrame:
+    """All runs' batches with ``until``, the later run whose range delete removes the row.
+
+    ``until`` is NULL for the rows that :func:`survivors_of_range_runs` keeps.
+    """
+    later = Window.partitionBy("_city", "_key").orderBy("_run")
+    deletes = _covering_runs(batches, key, city).withColumn("until", F.lead("_run").over(later))
+    same = (F.col("run") == F.col("_run")) & (F.col(city) == F.col("_city")) & (F.col(key) == F.col("_key"))
+    return batches.join(deletes, same, "left").drop("_run", "_city", "_key")
+
+
+def recent_lifetimes(batches: DataFrame, time_col: Column, first_run: dt.datetime, city: str = "city") -> DataFrame:
+    """All runs' batches with ``until``, the later run whose recent-rows delete removes the row.
 
     Run j deletes rows of its batch cities with time >= now_j - 1 day. Since now_j grows with
-    j, a row of run k survives when the next run naming its city does not delete it.
+    j, a row that the next run naming its city leaves in place stays for good (NULL).
     """
     members = batches.select(F.col("run").alias("_run"), F.col(city).alias("_city")).distinct()
     nxt = members.withColumn("_next_run", F.lead("_run").over(Window.partitionBy("_city").orderBy("_run")))
     cutoff = F.timestamp_add("DAY", F.col("_next_run") - F.lit(1), _ts_lit(first_run))
     return (
         batches.join(nxt, (F.col("run") == F.col("_run")) & (F.col(city) == F.col("_city")))
-        .where(F.col("_next_run").isNull() | (time_col < cutoff))
+        .withColumn("until", F.when(time_col >= cutoff, F.col("_next_run")))
         .drop("_run", "_city", "_next_run")
     )
 
 
+def survivors_of_recent_runs(
+    batches: DataFrame, time_col: Column, first_run: dt.datetime, city: str = "city"
+) -> DataFrame:
+    """Rows of all runs' batches left after replaying their recent-rows deletes in run order."""
+    return recent_lifetimes(batches, time_col, first_run, city).where(F.col("until").isNull()).drop("until")
+
+
 def replace_range(target: DataFrame, batch: DataFrame, key: str, lo, hi, city: str = "city") -> DataFrame:
     """Target rows left after deleting batch cities' rows with lo <= key <= hi, plus the batch.
 

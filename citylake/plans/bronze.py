@@ -19,8 +19,8 @@ from citylake import schemas
 from citylake.config import RunClock, fresh_dir, lake_dir
 from citylake.functions import digits_to_long, na_to_null, plain_decimal
 from citylake.operators import keep_first, number_rows
-from citylake.sinks import VersionedTable
-from citylake.sources import read_table
+from citylake.sinks import VersionedTable, create_if_absent
+from citylake.sources import input_version, read_table
 
 
 def _now_lit(now: dt.datetime):
@@ -150,31 +150,41 @@ def failed_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+BRONZE_STORED = T.StructType(schemas.BRONZE_PAYLOAD.fields + [T.StructField("ingest_date", T.DateType())])
+
+
+def appended_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The payload rows appended under ``path``; an absent table is created empty."""
+    create_if_absent(spark, BRONZE_STORED, path, "ingest_date")
+    return spark.read.schema(BRONZE_STORED).parquet(path)
+
+
+def append_payloads(rows: DataFrame, path: str) -> None:
+    """Append payload rows to the table at ``path``, partitioned by ingest date."""
+    rows.withColumn("ingest_date", F.to_date("ingested_at")).write.mode("append").partitionBy(
+        "ingest_date").parquet(path)
+
+
 def ingest(spark: SparkSession, locations: DataFrame, bronze: DataFrame, responses: DataFrame, api: str,
-           now: dt.datetime, appended_dir: str) -> DataFrame:
-    """Append today's new rows under ``appended_dir`` (partitioned by ingest_date) and return them.
+           now: dt.datetime, appended_dir: str, failed_dir: str) -> DataFrame:
+    """Append today's new rows to the table at ``appended_dir`` and return all that it holds of today.
 
-    ``bronze`` must include every row appended before, so that a rerun on the same day
-    finds those cities already ingested and appends nothing. Non-200 responses of today are
-    written next to it as a report.
+    A city is due when neither ``bronze`` nor the appended rows have it today, so a second run
+    on the same day appends nothing and returns the same rows. Today's answers other than 200
+    are written to the new folder ``failed_dir``.
     """
-    first_id = int(bronze.agg(F.max("id")).first()[0] or 0) + 1
-    rows = ingest_rows(locations, bronze, responses, api, now, first_id)
-    rows.withColumn("ingest_date", F.to_date("ingested_at")).write.mode("append").partitionBy(
-        "ingest_date").parquet(appended_dir)
-    failed = failed_responses(responses.where((F.col("api") == api)
-                                              & (F.to_date("requested_at") == F.lit(now.date()))))
-    failed.write.mode("overwrite").parquet(appended_dir + "_failed_fetches")
-    stored = T.StructType(schemas.BRONZE_PAYLOAD.fields + [T.StructField("ingest_date", T.DateType())])
-    return (
-        spark.read.schema(stored).parquet(appended_dir)
-        .where((F.col("ingest_date") == F.lit(now.date())) & (F.col("id") >= first_id))
-        .drop("ingest_date")
-    )
+    appended = appended_rows(spark, appended_dir)
+    known = bronze.select("id", "city", "ingested_at").unionByName(appended.select("id", "city", "ingested_at"))
+    first_id = int(known.agg(F.max("id")).first()[0] or 0) + 1
+    append_payloads(ingest_rows(locations, known, responses, api, now, first_id), appended_dir)
+    failed_responses(responses.where((F.col("api") == api) & (F.to_date("requested_at") == F.lit(now.date())))
+                     ).write.parquet(failed_dir)
+    return appended_rows(spark, appended_dir).where(F.col("ingest_date") == F.lit(now.date())).drop("ingest_date")
 
 
 def _ingest_job(spark: SparkSession, data_dir: str, table: str, api: str) -> DataFrame:
     clock = RunClock.from_session(spark)
+    version = input_version(spark, data_dir, ["locations", table, "api_responses"])
     return ingest(
         spark,
         read_table(spark, data_dir, "locations"),
@@ -182,7 +192,8 @@ def _ingest_job(spark: SparkSession, data_dir: str, table: str, api: str) -> Dat
         read_table(spark, data_dir, "api_responses"),
         api,
         clock.now,
-        fresh_dir(spark, f"bronze_{table}"),
+        f"{lake_dir(spark)}/bronze/{table}/{version}",
+        fresh_dir(spark, f"failed_fetches_{table}"),
     )
 
 

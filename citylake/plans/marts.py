@@ -36,38 +36,37 @@ def city_profile(daily: DataFrame, current: DataFrame, landmarks: DataFrame, res
     """
     by = by or []
     key = by + ["city"]
-
-    def cities_of(df):
-        return df.select(*by, trim_spaces(F.col("city")).alias("city"))
-
-    cities = (
-        cities_of(daily).unionByName(cities_of(landmarks)).unionByName(cities_of(restaurants))
-        .where(F.col("city").isNotNull() & (F.col("city") != ""))
-        .distinct()
-    )
     furthest = keep_first(
         daily.withColumn("city", trim_spaces(F.col("city"))), key,
         [F.col("daily_date").desc_nulls_first(), F.col("ingested_at").desc_nulls_last(), F.col("daily_id").desc(),
          *[F.col(c).desc() for c in ("_run", "bronze_id", "idx") if c in daily.columns]],
-    ).select(
+    )
+    cur = current.withColumn("city", trim_spaces(F.col("city")))
+    lc = landmarks.groupBy(*by, trim_spaces(F.col("city")).alias("city")).agg(F.count(F.lit(1)).alias("landmark_count"))
+    rc = restaurants.groupBy(*by, trim_spaces(F.col("city")).alias("city")).agg(F.count(F.lit(1)).alias("restaurant_count"))
+    built = now if isinstance(now, F.Column) else F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
+    return join_profile(furthest, cur, lc, rc, built, by)
+
+
+def join_profile(furthest: DataFrame, current: DataFrame, landmarks: DataFrame, restaurants: DataFrame,
+                 built: F.Column, by: list[str]) -> DataFrame:
+    """Profiles from four sides that hold one row per ``by`` columns and city each."""
+    key = by + ["city"]
+    forecast = furthest.where(F.col("city") != "").select(
         *key, "daily_date",
         F.col("max_temp").alias("daily_max_temp_c"),
         F.col("min_temp").alias("daily_min_temp_c"),
         "max_wind_speed",
     )
-    cur = current.select(
-        *by, trim_spaces(F.col("city")).alias("city"),
+    conditions = current.select(
+        *key,
         F.col("temperature").alias("current_temp_c"),
         F.col("humidity").alias("current_humidity_pct"),
     )
-    lc = landmarks.groupBy(*by, trim_spaces(F.col("city")).alias("city")).agg(F.count(F.lit(1)).alias("landmark_count"))
-    rc = restaurants.groupBy(*by, trim_spaces(F.col("city")).alias("city")).agg(F.count(F.lit(1)).alias("restaurant_count"))
-    built = now if isinstance(now, F.Column) else F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
     return (
-        cities.join(furthest, key, "left")
-        .join(cur, key, "left")
-        .join(lc, key, "left")
-        .join(rc, key, "left")
+        forecast.join(landmarks.where(F.col("city") != ""), key, "full")
+        .join(restaurants.where(F.col("city") != ""), key, "full")
+        .join(conditions, key, "left")
         .select(
             *by, *PROFILE_COLUMNS[:7],
             F.coalesce(F.col("landmark_count"), F.lit(0)).cast("long").alias("landmark_count"),

@@ -7,10 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.config import RunClock, lake_dir
+from citylake.config import RunClock
 from citylake.plans import bronze as B
 from citylake.plans import silver as S
 from citylake.schemas import PUBLISHED_NAMES
+from citylake.sinks import materialize
 from citylake.sources import read_table
 
 
@@ -22,14 +23,13 @@ def upper_columns(df: DataFrame) -> DataFrame:
     return out
 
 
-def publish(spark: SparkSession, sources: dict[str, DataFrame], warehouse: str) -> DataFrame:
-    """Overwrite each published table in full; one (table_name, row_count) row per table."""
+def publish(spark: SparkSession, sources: dict[str, DataFrame], layer: str = "warehouse") -> DataFrame:
+    """Replace each published table in full; one (table_name, row_count) row per table."""
     counts = []
     for key, df in sources.items():
         name = PUBLISHED_NAMES[key]
         obs = Observation(name)
-        upper_columns(df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            f"{warehouse}/{name}")
+        materialize(upper_columns(df).observe(obs, F.count(F.lit(1)).alias("rows")), layer, name)
         counts.append((name, int(obs.get["rows"])))
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
@@ -52,7 +52,7 @@ def publish_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "silver_daily": silver("daily", weather),
         "silver_hourly": silver("hourly", weather),
     }
-    return publish(spark, sources, f"{lake_dir(spark)}/warehouse")
+    return publish(spark, sources)
 
 
 def decode_published(df: DataFrame, nanos: list[str], texts: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ The daily silver runs of a span are replayed set-based (see
 run and resumes after the last committed run.
 
 :func:`refresh_all` runs every stage and commits each stage's output under a label naming
-the input folder and ``now``; a rerun skips committed stages, so a stop costs only the
+the inputs' present content and ``now``; a rerun skips committed stages, so a stop costs only the
 unfinished stage and a rerun with the same ``now`` changes nothing.
 """
 
@@ -24,7 +24,7 @@ from citylake.plans import quality as Q
 from citylake.plans import silver as S
 from citylake.plans import staging as G
 from citylake.sinks import VersionedTable, materialize
-from citylake.sources import read_table
+from citylake.sources import input_version, read_table
 
 BACKFILLS = {
     "daily": (S.daily_backfill, "weather_raw"),
@@ -57,7 +57,7 @@ def _backfill_job(kind: str, spark: SparkSession, data_dir: str) -> DataFrame:
     clock = RunClock.from_session(spark)
     build, table = BACKFILLS[kind]
     target = VersionedTable(spark, f"{lake_dir(spark)}/backfill/silver_{kind}")
-    label = f"{data_dir}@{clock.now.isoformat()}"
+    label = f"{input_version(spark, data_dir, [table])}@{clock.now.isoformat()}"
     return _stage(target, label, lambda: build(read_table(spark, data_dir, table), S.Runs.span(clock)))
 
 
@@ -89,7 +89,8 @@ def refresh_all(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """
     clock = RunClock.from_session(spark)
     root = root or f"{lake_dir(spark)}/refresh"
-    label = f"{data_dir}@{clock.now.isoformat()}"
+    inputs = ["weather_raw", "landmark_raw", "restaurant_csv", "hotel_csv"]
+    label = f"{input_version(spark, data_dir, inputs)}@{clock.now.isoformat()}"
 
     def table(name):
         return VersionedTable(spark, f"{root}/{name}")
@@ -98,10 +99,18 @@ def refresh_all(spark: SparkSession, data_dir: str, root: str | None = None) ->
                          lambda: B.load_restaurants(read_table(spark, data_dir, "restaurant_csv"), clock.now))
     hotels = _stage(table("bronze_hotel_data"), label,
                     lambda: B.load_hotels(read_table(spark, data_dir, "hotel_csv"), clock.now))
-    silver = {}
-    for kind, (build, src) in BACKFILLS.items():
-        silver[kind] = _stage(table(f"silver_{kind}"), label,
-                              lambda b=build, s=src: b(read_table(spark, data_dir, s), S.Runs.span(clock)))
+    # The same stored tables as the backfill jobs leave: whichever runs first does the work.
+    silver = {kind: _backfill_job(kind, spark, data_dir) for kind in BACKFILLS}
+    return build_models(spark, root, label, silver, restaurants, hotels, clock.now)["profile"]
+
+
+def build_models(spark: SparkSession, root: str, label: str, silver: dict[str, DataFrame], restaurants: DataFrame,
+                 hotels: DataFrame, now: dt.datetime) -> dict[str, DataFrame]:
+    """Commit the six staging models, the mart and its checks under ``label``; return the models."""
+
+    def table(name):
+        return VersionedTable(spark, f"{root}/{name}")
+
     stg = {
         "daily": ("stg_daily_weather_data", lambda: G.stg_daily_weather(silver["daily"])),
         "hourly": ("stg_hourly_weather_data", lambda: G.stg_hourly_weather(silver["hourly"])),
@@ -116,13 +125,13 @@ def refresh_all(spark: SparkSession, data_dir: str, root: str | None = None) ->
         _register("silver_layer", stored, _path_of(table(stored), label))
     mart = "mart_city_destination_profile"
     models["profile"] = _stage(table(mart), label, lambda: M.city_profile(
-        models["daily"], models["current"], models["landmarks"], models["restaurants"], clock.now))
+        models["daily"], models["current"], models["landmarks"], models["restaurants"], now))
     _register("gold_layer", mart, _path_of(table(mart), label))
     checks = _stage(table("checks"), label, lambda: Q.run_checks(models))
     for row in checks.where(F.col("failures") > 0).collect():
-        Q.violations(models, row["check_name"]).write.mode("overwrite").parquet(
-            f"{root}/violations/{row['check_name']}")
-    return models["profile"]
+        check = row["check_name"]
+        _stage(table(f"violations/{check}"), label, lambda c=check: Q.violations(models, c))
+    return models
 
 
 def _register(layer: str, name: str, path: str) -> None:

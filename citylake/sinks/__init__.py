@@ -1,5 +1,5 @@
-"""Writers: versioned tables with atomic visibility, and catalog materialization."""
+"""Writers of the lake's tables."""
 
-from citylake.sinks.tables import VersionedTable, materialize
+from citylake.sinks.tables import VersionedTable, create_if_absent, materialize
 
-__all__ = ["VersionedTable", "materialize"]
+__all__ = ["VersionedTable", "create_if_absent", "materialize"]

@@ -4,7 +4,7 @@ Parquet files cannot be updated in place, and overwriting a path that the same p
 deletes the input first. A :class:`VersionedTable` therefore writes every change as a new
 version folder and then appends one row to its commit log; readers take the newest
 committed version. A version whose commit row is missing (a stopped job) is invisible and
-is simply written again, so each run's delete and append become visible together and a
+is written again to a folder of its own, so each run's delete and append become visible together and a
 restarted job resumes after the last committed run.
 """
 
@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from citylake.config import lake_dir
@@ -25,15 +26,12 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._known: list[tuple[int, str]] | None = None  # commit log as last read or written here
+        self._known: list[tuple[int, str, str]] | None = None  # commit log as last read or written here
 
     @property
     def _log(self) -> str:
         return f"{self.path}/_commits"
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:08d}"
-
     def _exists(self, path: str) -> bool:
         """Whether ``path`` exists on the table's file system (HDFS, object store or local)."""
         jvm = self.spark.sparkContext._jvm
@@ -48,25 +46,25 @@ class VersionedTable:
         except AnalysisException:
             return None
 
-    def _entries(self) -> list[tuple[int, str]]:
-        """All (version, label) commits; the log holds one small row per commit.
+    def _entries(self) -> list[tuple[int, str, str]]:
+        """All (version, label, folder) commits; the log holds one small row per commit.
 
         Read once per handle; a handle's own commits keep it current (one writer per table).
         """
         if self._known is None:
             log = self.commits()
             self._known = [] if log is None else [
-                (int(r["version"]), r["label"]) for r in log.select("version", "label").collect()]
+                (int(r["version"]), r["label"], r["folder"]) for r in log.select("version", "label", "folder").collect()]
         return self._known
 
     def latest(self) -> tuple[int, str] | None:
         """(version, label) of the newest commit, or None when nothing is committed."""
         entries = self._entries()
-        return max(entries) if entries else None
+        return max(entries)[:2] if entries else None
 
     def version_of(self, label: str) -> int | None:
         """Newest version committed under ``label``."""
-        versions = [v for v, lab in self._entries() if lab == label]
+        versions = [v for v, lab, _ in self._entries() if lab == label]
         return max(versions) if versions else None
 
     def label_committed(self, label: str) -> bool:
@@ -79,25 +77,32 @@ class VersionedTable:
             if latest is None:
                 return None
             version = latest[0]
-        return self.spark.read.parquet(self._version_path(version))
+        return self.spark.read.parquet(self.path_of(version))
 
     def path_of(self, version: int) -> str:
-        return self._version_path(version)
+        """Folder of a committed version."""
+        return next(f"{self.path}/{folder}" for v, _, folder in self._entries() if v == version)
 
     def commit(self, df: DataFrame, label: str, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and make it visible; returns the version number."""
         latest = self.latest()
         version = 0 if latest is None else latest[0] + 1
-        writer = df.write.mode("overwrite")
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._version_path(version))
-        entry = self.spark.createDataFrame([(version, label)], "version long, label string")
+        writer.parquet(f"{self.path}/{folder}")
+        entry = self.spark.createDataFrame([(version, label, folder)], "version long, label string, folder string")
         entry.coalesce(1).write.mode("append").parquet(self._log)
-        self._entries().append((version, label))
+        self._entries().append((version, label, folder))
         return version
 
 
+def create_if_absent(spark: SparkSession, schema: StructType, path: str, partition_by: str) -> None:
+    """Create an empty partitioned table at ``path``; a table that is there already stays as it is."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(partition_by).parquet(path)
+
+
 def materialize(df: DataFrame, layer: str, name: str) -> DataFrame:
     """Rebuild ``layer.name`` in full and return it read back from the catalog.
 
@@ -106,7 +111,7 @@ def materialize(df: DataFrame, layer: str, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     location = f"{lake_dir(spark)}/{layer}/{name}/{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(location)
+    df.write.parquet(location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
     spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
     spark.catalog.createTable(f"{layer}.{name}", path=location, source="parquet")

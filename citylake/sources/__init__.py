@@ -1,5 +1,5 @@
 """Readers: lake tables, CSV snapshot files and the HTTP fetchers."""
 
-from citylake.sources.tables import read_table
+from citylake.sources.tables import input_version, read_table
 
-__all__ = ["read_table"]
+__all__ = ["input_version", "read_table"]

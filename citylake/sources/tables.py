@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,6 +29,20 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
+def input_version(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A short name for the present content of some tables, by place, size, file count and change time.
+
+    Results stored under it are found again by a rerun and left aside once an input changes.
+    """
+    parts = []
+    for path in (table_path(data_dir, name) for name in names):
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        size, status = fs.getContentSummary(p), fs.getFileStatus(p)
+        parts.append(f"{path}:{size.getLength()}:{size.getFileCount()}:{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+
+
 def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
     """The Parquet table at ``path`` as a stream of its files.
 

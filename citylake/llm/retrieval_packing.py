@@ -3,7 +3,8 @@
 Documents are tokenised once. Whole windows of long documents are sequences of their own; what is
 left of each document is shorter than a window and is packed by lexical retrieval: an inverted index
 with BM25 weights, in shards of a bounded number of documents, gives for each seed document the most
-similar unused ones, and these fill its window greedily. The document that overflows a window is cut
+similar unused ones, and these fill its window greedily. Shards follow content: a tree of two-way
+splits, learned from a sample, leads documents of similar words to the same shard or to the next one. The document that overflows a window is cut
 and its rest seeds the next one, so only the last window of a shard stays open; it is cut into
 sequences whose lengths are powers of two, which need no padding.
 """
@@ -29,6 +30,9 @@ from citylake.llm.text_batches import in_slices
 WINDOW = 4096  # tokens in a sequence
 END_ID = 2  # closes each document
 SHARD_DOCUMENTS = 1000  # documents in one shard of the index
+SHARD_SAMPLE = 64  # documents for each shard that the tree is learned from
+MAX_SAMPLE = 200_000  # documents in the whole sample, 51 MB of sketches
+SKETCH = 64  # dimensions of a document's sketch
 K1, B = 1.2, 0.75  # BM25: saturation of term counts, weight of the document length
 _CACHED_WORDS = 300_000  # words whose ids a task's process keeps
 
@@ -150,6 +154,95 @@ def document_frequencies(pieces: DataFrame) -> tuple[np.ndarray, int, float]:
     return frequency, documents, tokens / max(documents, 1)
 
 
+@lru_cache(maxsize=1)
+def _directions(terms: int) -> np.ndarray:
+    """A fixed random direction for each term."""
+    return np.random.default_rng(1).standard_normal((terms, SKETCH), dtype=np.float32)
+
+
+def _sketches(ids: pa.Array, frequency: np.ndarray, documents: int) -> np.ndarray:
+    """Sum of the directions of each document's terms, of length one; rare and repeated terms weigh more."""
+    directions = _directions(len(frequency))
+    idf = np.log((documents + 1) / (frequency + 1)).astype(np.float32)
+    out = np.zeros((len(ids), SKETCH), dtype=np.float32)
+    for row, x in zip(out, ids, strict=True):
+        term, count = np.unique(np.frombuffer(x.as_py(), dtype="<u4"), return_counts=True)
+        row += (idf[term] * (count * (K1 + 1) / (count + K1)).astype(np.float32)) @ directions[term]
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-6)
+
+
+class _ContentTree:
+    """Two-way splits of sketches; the leaves, from left to right, hold successive shares of all documents."""
+
+    def __init__(self, sample: np.ndarray, leaf_documents: int):
+        self.normals, self.limits, self.children = [], [], []
+        self.first, self.share = [], []  # by node: documents left of it, and in it, as shares of the sample
+        todo = [(np.arange(len(sample)), 0, None)]
+        while todo:
+            members, before, parent = todo.pop()
+            node = len(self.normals)
+            if parent is not None:
+                self.children[parent[0]][parent[1]] = node
+            normal, limit = self._split(sample[members]) if len(members) > leaf_documents else (None, 0.0)
+            self.normals.append(np.zeros(SKETCH, dtype=np.float32) if normal is None else normal)
+            self.limits.append(limit)
+            self.children.append([node, node])  # a leaf leads to itself
+            self.first.append(before / max(1, len(sample)))
+            self.share.append(len(members) / max(1, len(sample)))
+            if normal is not None:
+                right = sample[members] @ normal > limit
+                todo += [(members[right], before + np.count_nonzero(~right), (node, 1)), (members[~right], before, (node, 0))]
+        self.normals, self.limits, self.children, self.first, self.share = map(
+            np.array, (self.normals, self.limits, self.children, self.first, self.share))
+
+    @staticmethod
+    def _split(points: np.ndarray) -> tuple[np.ndarray | None, float]:
+        """The plane between two clusters, found from the direction in which the points differ most."""
+        centred = points - points.mean(axis=0)
+        right = centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1] > 0
+        normal, limit = None, 0.0
+        for _ in range(8):
+            if right.all() or not right.any():
+                break
+            a, b = points[~right].mean(axis=0), points[right].mean(axis=0)
+            normal, limit = b - a, float((b @ b - a @ a) / 2)
+            right = points @ normal > limit
+        return (None, 0.0) if right.all() or not right.any() else (normal, limit)
+
+    def places(self, sketches: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """Place of each document in the order of the leaves, from 0 to 1; ``chance`` spreads those of one leaf."""
+        node = np.zeros(len(sketches), dtype=np.int64)
+        while True:
+            right = np.einsum("ij,ij->i", sketches, self.normals[node]) > self.limits[node]
+            after = self.children[node, right.astype(np.int64)]
+            if (after == node).all():
+                return self.first[node] + chance * self.share[node]
+            node = after
+
+
+def _by_content(rests: DataFrame, frequency: np.ndarray, documents: int, shards: int) -> DataFrame:
+    """Add ``shard``; a leaf with more documents than a shard holds is spread over several."""
+    if shards == 1:
+        return rests.withColumn("shard", F.lit(0).cast("long"))
+    context = rests.sparkSession.sparkContext
+    counts = context.broadcast((frequency, documents))
+    sketch = lambda ids: pa.array([row.tobytes() for row in _sketches(ids, *counts.value)], pa.binary())
+    wanted = min(MAX_SAMPLE, SHARD_SAMPLE * shards) / documents
+    chance = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) / (1 << 30)
+    sample = rests.where(chance < wanted).select("row", F.arrow_udf(sketch, "binary")("ids").alias("sketch")).toArrow()
+    points = np.frombuffer(b"".join(sample.sort_by("row").column("sketch").to_pylist()), dtype=np.float32)
+    points = points.reshape(-1, SKETCH)
+    tree = context.broadcast(_ContentTree(points, max(4, len(points) // (4 * shards))))
+
+    def place(ids: pa.Array, chance: pa.Array) -> pa.Array:
+        at = tree.value.places(_sketches(ids, *counts.value), chance.to_numpy(zero_copy_only=False))
+        return pa.array(np.minimum((at * shards).astype(np.int64), shards - 1))
+
+    # The sample was chosen by ``chance``, so leaves are spread by another hash.
+    spread = F.pmod(F.xxhash64("row", F.lit(1)), F.lit(1 << 30)) / (1 << 30)
+    return rests.withColumn("shard", F.arrow_udf(place, "long")("ids", spread))
+
+
 class _Index:
     """BM25 postings of one shard, by term."""
 
@@ -274,5 +367,5 @@ def pack_documents(
         names = [c.split()[0] for c in _PACKED.split(", ")]
         return pa.table([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names=names)
 
-    sharded = rests.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
+    sharded = _by_content(rests, frequency, documents, shards)
     return full.unionByName(sharded.groupBy("shard").applyInArrow(pack, _PACKED))

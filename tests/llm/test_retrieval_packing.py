@@ -68,6 +68,24 @@ def test_windows_hold_related_documents(spark, vocabulary):
     assert sum(len(topics) for topics in sequences.values()) < 1.5 * len(sequences)
 
 
+def test_related_documents_meet_among_many_shards(spark, vocabulary):
+    r = random.Random(9)
+    words = sorted({w for w in Tokenizer.from_file(vocabulary).get_vocab() if w.endswith("</w>") and w[:-4].isalpha() and len(w) > 9})
+    words = [w[:-4] for w in r.sample(words, 1500)]
+    common, topics = words[:300], [words[n:n + 20] for n in range(300, 1500, 20)]
+    rows = [(i, " ".join(r.choices(topics[i % 60], k=20) + r.choices(common, k=20))) for i in range(2400)]
+    out = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary, window=512,
+                         shard_documents=60).collect()
+    sequences, shards = defaultdict(list), defaultdict(set)
+    for p in out:
+        sequences[p.sequence_id].append(p.doc_id % 60)
+        shards[p.sequence_id >> 32].add(p.doc_id)
+    assert len(shards) == 40 and max(map(len, shards.values())) < 180
+    alike = sum(a == b for topics in sequences.values() for a in topics for b in topics) - len(out)
+    pairs = sum(len(topics) * (len(topics) - 1) for topics in sequences.values())
+    assert alike > 0.5 * pairs
+
+
 def test_empty_table_and_bad_window(spark, vocabulary):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(empty, vocabulary).count() == 0

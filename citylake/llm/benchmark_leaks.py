@@ -148,13 +148,13 @@ def find_leaks(
     found = _window_rows(named, "doc_id", "text", window, wanted).join(questions, "window")
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("asked").alias("q"), F.col("slots").alias("d")))))
     passages = found.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("diagonal")).agg(
-        F.min("start").alias("start"), F.size(F.collect_set("item_place")).alias("held"), pairs.alias("pairs"))
+        F.min("start").alias("start"), F.collect_set("item_place").alias("held"), pairs.alias("pairs"))
     one_to_one = (F.size(F.array_distinct("pairs.q")) == F.size("pairs")) & (
         F.size(F.array_distinct("pairs.d")) == F.size("pairs"))
-    # Words added or left out move the rest of a question to another diagonal.
+    # Words added or left out move the rest of a question to another diagonal. A window of the question
+    # counts once, however often the document repeats it.
     whole = passages.where(one_to_one).groupBy("doc_id", "item_id").agg(
-        F.min("start").alias("start"), F.sum("held").alias("held"),
+        F.min("start").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("held")))).alias("held"),
         F.max(F.exists("pairs", lambda p: p["q"] != p["d"])).alias("changed"))
-    share = F.least(F.lit(1.0), F.col("held") / F.col("windows"))
-    return whole.join(sizes, "item_id").withColumn("share", share).where(F.col("share") >= min_share).select(
+    return whole.join(sizes, "item_id").withColumn("share", F.col("held") / F.col("windows")).where(F.col("share") >= min_share).select(
         "doc_id", "item_id", "start", "share", "changed")

@@ -41,3 +41,13 @@ def test_questions_are_found_with_other_values(spark):
         found = {r.doc_id: (r.item_id, r.changed) for r in find_leaks(docs, items, max_sent=most).collect()}
         assert found == {0: (1, False), 1: (1, True), 7: (1, False)}
     assert find_leaks(docs, items.limit(0)).count() == 0 and find_leaks(docs.limit(0), items).count() == 0
+
+
+def test_a_repeated_phrase_counts_once(spark):
+    r = random.Random(3)
+    question = _prose(r, 1, 15)
+    phrase = " ".join(question.split()[:8])
+    texts = [" and then ".join([phrase] * 6), f"{phrase} more {question}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert [(f.doc_id, f.share) for f in find_leaks(docs, items).collect()] == [(1, 1.0)]

@@ -4,7 +4,7 @@ Texts become templates: numbers, names and units turn into typed placeholders, a
 lower-cased. Every window of ``window`` successive template tokens is hashed and joined with the
 windows of the benchmark. Matches that lie on one diagonal (the same distance between place in the
 document and place in the question) form one passage. Its slots must be consistent: each value of
-the question stands for one value in the document, and the other way round.
+the question stands for one value in the document. Two values may become the same one.
 
 Documents only emit windows whose hash occurs in the benchmark. That set of hashes goes to the tasks
 while it has at most ``max_sent`` entries of eight bytes; a larger benchmark is joined with all
@@ -149,11 +149,10 @@ def find_leaks(
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("asked").alias("q"), F.col("slots").alias("d")))))
     passages = found.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("diagonal")).agg(
         F.min("start").alias("start"), F.collect_set("item_place").alias("held"), pairs.alias("pairs"))
-    one_to_one = (F.size(F.array_distinct("pairs.q")) == F.size("pairs")) & (
-        F.size(F.array_distinct("pairs.d")) == F.size("pairs"))
+    consistent = F.size(F.array_distinct("pairs.q")) == F.size("pairs")
     # Words added or left out move the rest of a question to another diagonal. A window of the question
     # counts once, however often the document repeats it.
-    whole = passages.where(one_to_one).groupBy("doc_id", "item_id").agg(
+    whole = passages.where(consistent).groupBy("doc_id", "item_id").agg(
         F.min("start").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("held")))).alias("held"),
         F.max(F.exists("pairs", lambda p: p["q"] != p["d"])).alias("changed"))
     return whole.join(sizes, "item_id").withColumn("share", F.col("held") / F.col("windows")).where(F.col("share") >= min_share).select(

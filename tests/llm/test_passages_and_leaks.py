@@ -51,3 +51,10 @@ def test_a_repeated_phrase_counts_once(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(1, question)], "item_id long, text string")
     assert [(f.doc_id, f.share) for f in find_leaks(docs, items).collect()] == [(1, 1.0)]
+
+
+def test_two_values_may_become_one(spark):
+    question = "Tom buys 3 apples and 5 pears at the market and then gives half of the fruit to a friend"
+    docs = spark.createDataFrame([(0, question.replace("3", "4").replace("5", "4"))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert [(f.share, f.changed) for f in find_leaks(docs, items).collect()] == [(1.0, True)]

@@ -6,6 +6,9 @@ windows of the benchmark. Matches that lie on one diagonal (the same distance be
 document and place in the question) form one passage. Its slots must be consistent: each value of
 the question stands for one value in the document. Two values may become the same one.
 
+A window that is mostly slots says little as a template, so it is hashed with its values. So is a
+question shorter than a window, as a whole: both are found where they are copied word for word.
+
 Documents only emit windows whose hash occurs in the benchmark. That set of hashes goes to the tasks
 while it has at most ``max_sent`` entries of eight bytes; a larger benchmark is joined with all
 windows in a shuffle.
@@ -14,6 +17,7 @@ windows in a shuffle.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -68,58 +72,92 @@ class _Codes(dict):
 _CODES = _Codes()
 
 
-def _template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each template token, whether it is a slot, and its number among the text's tokens."""
+def _template(text: str, before: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each token but marks: hash in the template, hash of the word, whether it is a slot, and its number.
+
+    ``before`` is the kind of the token in front of the text.
+    """
     tokens = _TOKEN.findall(text)
     codes = np.fromiter(map(_CODES.__getitem__, tokens), np.uint64, len(tokens))
     kind = codes & _KIND
-    hashes = codes ^ kind
-    before = np.append(_MARK, kind[:-1])
+    words = codes ^ kind
+    hashes = words.copy()
+    before = np.append(before, kind[:-1])
     name = (kind == _CAPITAL) & (before != _MARK)
     unit = (kind == _SIGN) | (kind == _UNIT) & (before == _NUMBER)
     number = kind == _NUMBER
     for mask, slot in ((number, _NUMBER), (name, _CAPITAL), (unit, _SIGN)):
         hashes[mask] = _SLOTS[slot]
     real = np.flatnonzero(kind != _MARK)
-    return hashes[real], (number | name | unit)[real], real
+    return hashes[real], words[real], (number | name | unit)[real], real
 
 
-def _windows(text: str, size: int, wanted: np.ndarray | None) -> list[dict]:
-    """Windows with at least half of their tokens literal; only ``wanted`` hashes if given."""
-    hashes, is_slot, number = _template(text)
-    count = len(hashes) - size + 1
-    if count < 1 or wanted is not None and not len(wanted):
-        return []
+def _rolled(hashes: np.ndarray, size: int, at: np.ndarray | None = None) -> np.ndarray:
+    """Hash of each ``size`` successive tokens, or only of those that begin ``at`` some places."""
+    count = len(hashes) - size + 1 if at is None else len(at)
     rolled = np.zeros(count, dtype=np.uint64)
     for i in range(size):
-        rolled = (rolled ^ hashes[i:i + count]) * _FACTOR
+        rolled = (rolled ^ (hashes[i:i + count] if at is None else hashes[at + i])) * _FACTOR
         rolled ^= rolled >> np.uint64(29)
-    before = np.append(0, np.cumsum(is_slot))
-    literal = 2 * (before[size:] - before[:-size]) <= size
-    if wanted is not None:
-        literal &= wanted[np.minimum(np.searchsorted(wanted, rolled), len(wanted) - 1)] == rolled
-    at = np.flatnonzero(literal)
-    if not len(at):
+    return rolled
+
+
+def _windows(
+    text: str, size: int, wanted: np.ndarray | None, short: tuple[int, ...] = (), before: np.uint64 = _MARK
+) -> list[dict]:
+    """Windows of ``size`` tokens, and of each ``short`` size; only ``wanted`` hashes if given."""
+    if wanted is not None and not len(wanted):
+        return []
+    hashes, words, is_slot, number = _template(text, before)
+    found = []  # hash, place, size and whether the values are part of the hash
+
+    def keep(rolled: np.ndarray, at: np.ndarray, size: int, literal: bool) -> None:
+        if wanted is not None:
+            known = wanted[np.minimum(np.searchsorted(wanted, rolled), len(wanted) - 1)] == rolled
+            rolled, at = rolled[known], at[known]
+        found.extend((w, p, size, literal) for w, p in zip(rolled.view(np.int64).tolist(), at.tolist(), strict=True))
+
+    if len(hashes) >= size:
+        slots = np.append(0, np.cumsum(is_slot))
+        mostly_slots = 2 * (slots[size:] - slots[:-size]) > size
+        at = np.flatnonzero(~mostly_slots)
+        keep(_rolled(hashes, size)[at], at, size, False)
+        if len(at) < len(mostly_slots):
+            at = np.flatnonzero(mostly_slots)
+            keep(_rolled(words, size, at), at, size, True)
+    for n in short:
+        if len(words) >= n:
+            keep(_rolled(words, n), np.arange(len(words) - n + 1), n, True)
+    if not found:
         return []
     places = [(m.start(), m[0]) for m in _TOKEN.finditer(text)]
-    values = rolled.view(np.int64)
-    return [{"window": int(values[p]), "place": p, "start": places[number[p]][0],
-             "slots": [places[number[q]][1] for q in range(p, p + size) if is_slot[q]]} for p in at.tolist()]
+    return [{"window": w, "place": p, "start": places[number[p]][0], "literal": literal, "tokens": n,
+             "slots": [] if literal else [places[number[q]][1] for q in range(p, p + n) if is_slot[q]]}
+            for w, p, n, literal in found]
 
 
-_TYPE = pa.list_(pa.struct([("window", pa.int64()), ("place", pa.int32()), ("start", pa.int32()),
-                            ("slots", pa.list_(pa.string()))]))
+def _question_windows(text: str, size: int) -> list[dict]:
+    """All windows of a question; one that is shorter than a window is a window of its own.
 
+    What stands before the question decides whether its first token is a name or unit, so the first
+    window has a form for each case.
+    """
+    tokens = sum(t[0].isalnum() or t in "%$€£" for t in _TOKEN.findall(text))
+    if tokens < size:
+        return _windows(text, size, None, (tokens,)) if tokens else []
+    others = (w for before in (_WORD, _NUMBER) for w in _windows(text, size, None, before=before) if not w["place"])
+    return [*_windows(text, size, None), *others]
 
-def _window_rows(df: DataFrame, key: str, text: str, size: int, wanted=None) -> DataFrame:
-    """A row for each window: key, window, place, start, slots; ``wanted`` is a broadcast array or None."""
 
-    def cut(texts: pa.Array) -> pa.Array:
-        only = None if wanted is None else wanted.value
-        return pa.array([_windows(t.as_py() or "", size, only) for t in texts], _TYPE)
+_TYPE = pa.list_(pa.struct([("window", pa.int64()), ("place", pa.int32()), ("start", pa.int32()),
+                            ("literal", pa.bool_()), ("tokens", pa.int32()), ("slots", pa.list_(pa.string()))]))
+_DDL = "array<struct<window:long,place:int,start:int,literal:boolean,tokens:int,slots:array<string>>>"
+
 
-    udf = F.arrow_udf(cut, "array<struct<window:long,place:int,start:int,slots:array<string>>>")
-    return df.select(key, F.inline(udf(F.col(text))))
+def _window_rows(df: DataFrame, key: str, text: str, windows: Callable[[str], list[dict]]) -> DataFrame:
+    """A row for each of the ``windows`` of a text: key, window, place, start, literal, tokens, slots."""
+    cut = lambda texts: pa.array([windows(t.as_py() or "") for t in texts], _TYPE)
+    return df.select(key, F.inline(F.arrow_udf(cut, _DDL)(F.col(text))))
 
 
 def find_leaks(
@@ -130,30 +168,38 @@ def find_leaks(
 
     Columns: ``doc_id``, ``item_id``, ``start`` (character where the match begins), ``share`` (of the
     question's windows that the document holds) and ``changed`` (whether a number, name or unit
-    differs). Documents without a leak have no row. Null and empty texts, and questions of fewer than
-    ``window`` tokens, match nothing; repeated rows give one result. Only the benchmark's hashes
-    reach the driver, and only up to ``max_sent``.
+    differs). Documents without a leak have no row. Null and empty texts match nothing; repeated rows
+    give one result. A question of fewer than ``window`` tokens is found wherever its words follow each
+    other. The share is that of all windows or, where it is higher, that of the windows that are
+    templates. Only the benchmark's hashes reach the driver, and only up to ``max_sent``.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
-    questions = _window_rows(items, "item_id", "text", window).distinct()
+    questions = _window_rows(items, "item_id", "text", lambda t: _question_windows(t, window)).distinct()
     hashes = questions.select("window").distinct().limit(max_sent + 1)
     known = hashes.toArrow().column("window").to_numpy()
     small = len(known) <= max_sent
     wanted = spark.sparkContext.broadcast(np.sort(known.view(np.uint64))) if small else None
-    sizes = questions.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
+    short = tuple(r.tokens for r in questions.where(F.col("tokens") < window).select("tokens").distinct().collect())
+    template = lambda place: F.when(~F.col("literal"), F.col(place))
+    sizes = questions.groupBy("item_id").agg(
+        F.count_distinct("place").alias("windows"), F.count_distinct(template("place")).alias("templates"))
     questions = questions.select("window", "item_id", F.col("place").alias("item_place"), F.col("slots").alias("asked"))
 
     named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    found = _window_rows(named, "doc_id", "text", window, wanted).join(questions, "window")
+    cut = lambda t: _windows(t, window, None if wanted is None else wanted.value, short)
+    found = _window_rows(named, "doc_id", "text", cut).join(questions, "window")
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("asked").alias("q"), F.col("slots").alias("d")))))
     passages = found.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("diagonal")).agg(
-        F.min("start").alias("start"), F.collect_set("item_place").alias("held"), pairs.alias("pairs"))
+        F.min("start").alias("start"), F.collect_set("item_place").alias("held"),
+        F.collect_set(template("item_place")).alias("held_templates"), pairs.alias("pairs"))
     consistent = F.size(F.array_distinct("pairs.q")) == F.size("pairs")
     # Words added or left out move the rest of a question to another diagonal. A window of the question
     # counts once, however often the document repeats it.
+    distinct = lambda places: F.size(F.array_distinct(F.flatten(F.collect_list(places)))).alias(places)
     whole = passages.where(consistent).groupBy("doc_id", "item_id").agg(
-        F.min("start").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("held")))).alias("held"),
+        F.min("start").alias("start"), distinct("held"), distinct("held_templates"),
         F.max(F.exists("pairs", lambda p: p["q"] != p["d"])).alias("changed"))
-    return whole.join(sizes, "item_id").withColumn("share", F.col("held") / F.col("windows")).where(F.col("share") >= min_share).select(
+    share = F.greatest(F.col("held") / F.col("windows"), F.try_divide("held_templates", "templates"))
+    return whole.join(sizes, "item_id").withColumn("share", share).where(F.col("share") >= min_share).select(
         "doc_id", "item_id", "start", "share", "changed")

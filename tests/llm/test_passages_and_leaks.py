@@ -58,3 +58,15 @@ def test_two_values_may_become_one(spark):
     docs = spark.createDataFrame([(0, question.replace("3", "4").replace("5", "4"))], "doc_id long, text string")
     items = spark.createDataFrame([(1, question)], "item_id long, text string")
     assert [(f.share, f.changed) for f in find_leaks(docs, items).collect()] == [(1.0, True)]
+
+
+def test_short_and_slot_heavy_questions_are_found_as_copies(spark):
+    questions = ["Who painted the Night Watch?", "12 + 7 * 3 - 4 + 19 * 2 - 8 + 5 * 6", "What Is The Capital City Of The Old Kingdom Of Bavaria",
+                 "WHICH RIVER FLOWS THROUGH THE TOWN OF PASSAU", "Paula counts her seven old books again"]
+    texts = [f"{before}{q} and more" for q in questions for before in ("", "we asked ", "Number 5 ", "So: ")]
+    texts += ["Who painted the Old Bridge?", "13 + 7 * 3 - 5 + 19 * 1 - 8 + 4 * 6"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    for most in (1_000, 0):
+        found = {(f.doc_id, f.item_id, f.share, f.changed) for f in find_leaks(docs, items, max_sent=most).collect()}
+        assert found == {(i, i // 4, 1.0, False) for i in range(20)}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from citylake.config import fresh_dir
 from citylake.llm.benchmark_leaks import find_leaks
 from citylake.llm.license_notices import scan_licenses
-from citylake.llm.passage_dedup import repeated_passages
+from citylake.llm.passage_dedup import remove_passages, repeated_passages
 from citylake.llm.repetition import judge_repetition
 from citylake.llm.retrieval_packing import pack_documents
 from citylake.llm.secret_strings import KINDS, find_secrets, fit_models, harvest_samples
@@ -81,9 +81,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(written(patterns).cast("binary"), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
 
 
-def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Passages of every document that an earlier document already holds."""
-    return repeated_passages(_read(spark, folder, "documents"))
+def without_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one already holds, and where the rest stood."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return remove_passages(docs, repeated_passages(docs)).select("doc_id", "text", "kept_spans")
 
 
 def leaked_questions(spark: SparkSession, folder: str) -> DataFrame:

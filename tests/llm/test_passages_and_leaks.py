@@ -6,6 +6,7 @@ import random
 
 from citylake.llm.benchmark_leaks import find_leaks
 from citylake.llm.passage_dedup import remove_passages, repeated_passages
+from citylake.llm.queries import without_shared_passages
 
 
 def _prose(r, sentences, words=10):
@@ -28,6 +29,15 @@ def test_later_copies_of_a_passage_go(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_all_documents_come_back_without_shared_passages(spark, tmp_path):
+    r = random.Random(4)
+    passage, own = _prose(r, 6), _prose(r, 5)
+    rows = [(1, passage), (2, f"{own} {passage}"), (3, None), (4, own[:30])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    clean = {c.doc_id: (c.text, c.kept_spans) for c in without_shared_passages(spark, str(tmp_path)).collect()}
+    assert clean == {1: (passage, [(0, len(passage))]), 2: (own, [(0, len(own))]), 3: (None, None), 4: (own[:30], [(0, 30)])}
+
+
 def test_questions_are_found_with_other_values(spark):
     question = ("A farmer in the valley sells 12 boxes of apples for 3 dollars each and then buys 12 new ladders "
                 "with the money that remains after lunch")

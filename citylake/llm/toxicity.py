@@ -44,8 +44,9 @@ _WORD = re.compile(r"[^\W_]+")
 class Lexicon:
     """Terms with their weights (0 to 1).
 
-    ``stems`` match with any ending. ``edited`` weighs words that differ from a term by a few edits;
-    without an entry they weigh as much as the term. ``ordinary`` words never match by edits.
+    ``stems`` match with any ending, also misspelled. ``edited`` weighs words that differ from a term
+    by a few edits; without an entry they weigh as much as the term. ``ordinary`` words never match by
+    edits.
     """
 
     words: dict[str, float] = field(default_factory=dict)
@@ -61,13 +62,14 @@ class TermMatcher:
         self.lexicon, self.cached_words = lexicon, cached_words
         self.children: list[dict[str, int]] = [{}]
         self.word_at: dict[int, tuple[int, str]] = {}  # node: (edits allowed, word)
-        self.stem_at: dict[int, float] = {}
+        self.stem_at: dict[int, tuple[int, str]] = {}  # node: (edits allowed, stem)
         self.reach = [0]  # most edits that any word below a node allows
         for word in lexicon.words:
             edits = sum(len(word) >= n for n in EDIT_LENGTHS)
             self.word_at[self._add(word, edits)] = (edits, word)
-        for stem, weight in lexicon.stems.items():
-            self.stem_at[self._add(stem, 0)] = weight
+        for stem in lexicon.stems:
+            edits = sum(len(stem) >= n for n in EDIT_LENGTHS)
+            self.stem_at[self._add(stem, edits)] = (edits, stem)
         self._restart()
 
     def _add(self, term: str, edits: int) -> int:
@@ -87,7 +89,8 @@ class TermMatcher:
         self.members: list[tuple] = []
         self.steps: list[dict[str, int]] = []
         self.ends: list[str | None] = []  # the nearest word of each accepting state
-        self.open: list[float] = []
+        self.open: list[float] = []  # weight of the stem that ends in each state
+        self.near: list[tuple[int, str] | None] = []  # edits and name of the nearest misspelled stem
         self.known: dict[str, float] = {}
         self.chunks: dict[str, bool] = {}
         self.start = self._state({0: 0})
@@ -110,7 +113,9 @@ class TermMatcher:
             self.steps.append({})
             ends = [(e, self.word_at[n][1]) for n, e in key if n in self.word_at and e <= self.word_at[n][0]]
             self.ends.append(min(ends)[1] if ends else None)
-            self.open.append(max((self.stem_at[n] for n, e in key if n in self.stem_at and not e), default=0.0))
+            stems = [(e, self.stem_at[n][1]) for n, e in key if n in self.stem_at and e <= self.stem_at[n][0]]
+            self.open.append(max((self.lexicon.stems[s] for e, s in stems if not e), default=0.0))
+            self.near.append(min((s for s in stems if s[0]), default=None))
         return self.states[key]
 
     def _step(self, state: int, c: str) -> int:
@@ -145,21 +150,26 @@ class TermMatcher:
         return found
 
     def nearest(self, word: str) -> tuple[str | None, float]:
-        """The lexicon's word that ``word`` is or misspells, and the weight of the stem it begins with."""
-        state, stem = self.start, 0.0
+        """The term that ``word`` is or misspells, and the weight of the stem it begins with.
+
+        A misspelled stem counts where ``word`` neither is near a whole word nor begins with a stem.
+        """
+        state, stem, near = self.start, 0.0, None
         for c in word:
             following = self.steps[state].get(c)
             state = self._step(state, c) if following is None else following
             stem = max(stem, self.open[state])
+            if (found := self.near[state]) and (near is None or found < near):
+                near = found
             if not self.members[state]:
-                return None, stem
-        return self.ends[state], stem
+                break
+        return self.ends[state] or (near[1] if near and not stem else None), stem
 
     def _match(self, word: str) -> float:
         term, stem = self.nearest(word)
         if term is None or term != word and word in self.lexicon.ordinary:
             return stem
-        own = self.lexicon.words[term]
+        own = self.lexicon.words.get(term) or self.lexicon.stems[term]
         return max(stem, own if term == word else self.lexicon.edited.get(term, own))
 
 
@@ -254,7 +264,8 @@ def learn_lexicon(
     alike = words.withColumn("term", F.arrow_udf(misspelled, "string")("word")).where("term is not null").collect()
     # Where ordinary words look like a term, so will others that the sample doesn't hold.
     uses = {t: [sum(r[i] for r in alike if r.term == t) for i in ("toxic", "clean")] for t in {r.term for r in alike}}
-    edited = {t: lexicon.words[t] * (toxic + 1) / (toxic + clean + 1) for t, (toxic, clean) in uses.items()}
+    weights = lexicon.stems | lexicon.words
+    edited = {t: weights[t] * (toxic + 1) / (toxic + clean + 1) for t, (toxic, clean) in uses.items()}
     return Lexicon(lexicon.words, lexicon.stems, edited, frozenset(r.word for r in alike if r.clean))
 
 

@@ -39,6 +39,12 @@ def test_mentions_score_less_than_use():
     assert 0 < score_text("He used the word zorgle in class", matcher) < 0.3
 
 
+def test_misspelled_stems_match_with_any_ending():
+    matcher = TermMatcher(Lexicon(stems={"zorgle": 0.9, "blat": 0.9}, ordinary=frozenset(["zorglight"])))
+    assert all(matcher.weight(w) == 0.9 for w in ("zorgles", "zorgel", "zirgles", "zzorglery", "blatter"))
+    assert not any(matcher.weight(w) for w in ("zorglight", "zirgels", "blit", "table"))
+
+
 def test_lexicon_is_learned_from_labels(spark):
     r = random.Random(2)
     words = [f"{a}{b}{c}" for a in ("ba", "lo", "mi") for b in ("ton", "ras", "vel") for c in ("a", "um", "ix", "or")]

@@ -40,6 +40,10 @@ NOTICES = (
     ("creative commons attribution sharealike", "cc-by-sa"),
 )
 EDIT_EVERY = 12  # one edit is allowed for each so many characters of a notice
+PHRASE_EDIT_EVERY = 8  # the same for a phrase
+
+# Wordings of another meaning that are few edits away from a phrase.
+LOOKALIKES = (("under the city license", ""), ("cc by nd", ""))
 
 # Lower-cases A-Z and turns every ASCII character that can't stand in a word into a space.
 _WORD_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
@@ -115,6 +119,10 @@ def find_places(
     words = text.encode().translate(_WORD_BYTES).split()
     joined = f" {b' '.join(words).decode()} "
     places = _exact_places(joined, phrases) + _near_places(joined, notices, edit_every)
+    # Misspelled phrases count where nothing else was found.
+    for near in _near_places(joined, (*phrases, *LOOKALIKES), PHRASE_EDIT_EVERY):
+        if near[3] and all(near[1] <= p[0] or p[1] <= near[0] for p in places):
+            places.append(near)
     word = lambda at: joined.count(" ", 0, at) - 1
     return len(words), [
         {"label": label, "start": word(start), "end": word(end) + 1, "edits": edits, "exact": exact}
@@ -128,7 +136,7 @@ def scan_licenses(
     """Add ``n_words`` and ``places`` (label, start and end in words, edits, exact) to each document.
 
     ``exact`` places are those of ``phrases``; the others hold a notice with at most one edit for
-    each ``edit_every`` of its characters. A null text counts as empty and has no places. One pass
+    each ``edit_every`` of its characters, or a phrase with one for each PHRASE_EDIT_EVERY. A null text counts as empty and has no places. One pass
     over whole texts without a shuffle.
     """
     phrases, notices = tuple(map(tuple, phrases)), tuple(map(tuple, notices))

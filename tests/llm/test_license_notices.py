@@ -38,6 +38,13 @@ def test_misspelled_notices_are_found_where_they_stand():
             assert near[0]["start"] == 3 and near[-1]["end"] == 3 + len(changed.split())
 
 
+def test_misspelled_phrases_need_no_longer_notice():
+    labels = lambda text: {p["label"] for p in find_places(text)[1]}
+    assert labels("Licensed under the MIT Licence") == labels("available under teh MIT license") == {"mit"}
+    assert labels("see the Apache Lisence, Version 2.0") == {"apache-2"} and labels("shared as CC BYY NC") == {"cc-by-nc"}
+    assert not labels("sold under the city license") and not labels("shared as CC BY ND") and not labels("Apache Lisence, version 1")
+
+
 def test_other_versions_and_plain_prose_are_no_notices():
     assert not find_places("licensed under the gnu general public license version 7")[1]
     assert not find_places("she was released under the old bridge and the permission was never granted")[1]

@@ -60,14 +60,15 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     value = F.col("fingerprint")
     marked = lambda key, high: key.bitwiseOR(F.lit(1 << 32)) if high else key
     stored = F.array(*(marked(_half(value, high), high) for high in (False, True)))
-    cleared = [
-        F.transform(
-            F.filter(F.sequence(F.lit(0), F.lit(31)), lambda i, h=_half(value, high): F.getbit(h, i) == 1),
-            lambda i, h=marked(_half(value, high), high): h - F.call_function("shiftleft", F.lit(1).cast("long"), i))
-        for high in (False, True)
-    ]
+
+    def cleared(high: bool) -> Column:
+        """The keys that lack one set bit of the half."""
+        half = _half(value, high)
+        bits = F.filter(F.sequence(F.lit(0), F.lit(31)), lambda i: F.getbit(half, i) == 1)
+        return F.transform(bits, lambda i: marked(half, high) - F.call_function("shiftleft", F.lit(1).cast("long"), i))
+
     table = prints.select(value.alias("b"), F.explode(stored).alias("key"))
-    looked_up = prints.select(value.alias("a"), F.explode(F.concat(stored, *cleared)).alias("key"))
+    looked_up = prints.select(value.alias("a"), F.explode(F.concat(stored, cleared(False), cleared(True))).alias("key"))
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     found = looked_up.join(table, "key").where((F.col("a") != F.col("b")) & (distance <= max_bits))
     return found.select("a", "b")

@@ -20,8 +20,8 @@ from citylake.config import ensure_checkpoint_dir
 MIN_SHARED = 100  # bytes of the smallest payload that is stored once for all equal ones
 MAX_SENT = 100_000  # repeated payloads whose digests are sent to all tasks, 10 MB
 _END = "\r\n\r\n"
-_MAGIC = "WARC/1.1\r\n"
-_SEPARATOR = _END + _MAGIC
+_MAGIC = "WARC/1.1"
+_SEPARATOR = _END + _MAGIC  # no end of it is also its beginning, so separators never overlap
 
 
 def _line(name: str, value: Column) -> Column:

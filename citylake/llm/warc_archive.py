@@ -3,11 +3,11 @@
 Writing: each page is one record. Spark's text writer puts the record terminator behind each row, so
 its part files are valid uncompressed WARC files, written in parallel with Spark's own commit.
 
-Reading: archives are split at every terminator that is followed by a record's magic. A payload can
-hold that sequence too, so these are only candidates. Each candidate's header gives the offset of its
-successor; starting at the beginning of the file, pointer jumping keeps the records that can be
-reached, and all others are parts of a payload. Most candidates point at the next one, so such runs
-are contracted to one node first and the jumps run over few nodes.
+Reading: archives are split at every record magic. A payload can hold it too, so these are only
+candidates. Each candidate's header gives the offset of its successor; starting at the beginning of
+the file, pointer jumping keeps the records that can be reached, and all others are parts of a
+payload. Most candidates point at the next one, so such runs are contracted to one node first and
+the jumps run over few nodes.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from citylake.config import ensure_checkpoint_dir
 MIN_SHARED = 100  # bytes of the smallest payload that is stored once for all equal ones
 MAX_SENT = 100_000  # repeated payloads whose digests are sent to all tasks, 10 MB
 _END = "\r\n\r\n"
-_MAGIC = "WARC/1.1"
-_SEPARATOR = _END + _MAGIC  # no end of it is also its beginning, so separators never overlap
+# Begins every record. Its first character stands in it only once: of longer separators that repeat their own
+# beginning, as the blank line before a record does, the text reader loses some that lie across two splits.
+_MAGIC = "WARC/1.1\r\n"
 
 
 def _line(name: str, value: Column) -> Column:
@@ -69,13 +70,13 @@ def _header(head: Column, name: str) -> Column:
 
 
 def _stretches(spark: SparkSession, path: str) -> DataFrame:
-    """What stands between two candidate boundaries: file, row, body. The same files give the same rows."""
-    rows = spark.read.option("lineSep", _SEPARATOR).text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"), "value")
-    # All but a file's first stretch lost their magic to the separator.
-    rest = F.expr(f"substring(value, {len(_MAGIC) + 1})")
-    return rows.select("file", "row", F.when(F.startswith("value", F.lit(_MAGIC)), rest).otherwise(
-        F.col("value")).alias("body"))
+    """What stands between two magics: file, row, body. The same files give the same rows.
+
+    A file's first stretch is what stands before its first magic, so it is empty.
+    """
+    return spark.read.option("lineSep", _MAGIC).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("body"))
 
 
 def _parsed(stretches: DataFrame) -> DataFrame:
@@ -134,11 +135,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     order = Window.partitionBy("file").orderBy("row")
-    # Each stretch lies between two magics, so offsets are running sums of the sizes and separators.
-    before = F.sum(F.col("size") + len(_SEPARATOR)).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    placed = _parsed(_stretches(spark, path)).withColumn("at", F.coalesce(before, F.lit(0)))
-    follows = F.col("at") + len(_MAGIC) + F.col("head_bytes") + F.col("length") + len(_END)
-    placed = placed.withColumn("next", follows)
+    # A stretch's record begins at the magic before it, and offsets are running sums.
+    before = F.sum(F.col("size") + len(_MAGIC)).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = _parsed(_stretches(spark, path)).withColumn("at", F.coalesce(before, F.lit(0)) - len(_MAGIC))
+    placed = placed.withColumn(
+        "next", F.col("at") + len(_MAGIC) + F.col("head_bytes") + F.col("length") + len(_END))
     breaks = F.coalesce((F.lag("next").over(order) != F.col("at")).cast("int"), F.lit(1))
     runs = placed.withColumn("breaks", breaks).withColumn("run", F.sum("breaks").over(order)).drop("breaks").checkpoint()
 
@@ -155,6 +156,6 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         split.select("file", F.col("at").alias("owner")), ["file", "owner"], "left_semi").select("file", "row", "owner")
     bodies = _stretches(spark, path).join(parts, ["file", "row"]).groupBy("file", "owner").agg(
         F.array_sort(F.collect_list(F.struct("row", "body"))).alias("parts"))
-    joined = _parsed(bodies.select("file", F.col("owner").alias("at"), F.array_join("parts.body", _SEPARATOR).alias("body")))
+    joined = _parsed(bodies.select("file", F.col("owner").alias("at"), F.array_join("parts.body", _MAGIC).alias("body")))
     whole = records.where(F.col("size") >= F.col("head_bytes") + F.col("length"))
     return whole.select(*fields).unionByName(joined.select(*fields))

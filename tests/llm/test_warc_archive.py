@@ -13,12 +13,13 @@ FAKE = ("\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99
         "Content-Length: 4\r\n\r\nfake")
 
 
-@pytest.mark.parametrize("split", ["128m", "700b"])
+@pytest.mark.parametrize("split", ["128m", "700b", "311b", "64b"])
 def test_round_trip(spark, tmp_path, split):
     r = random.Random(2)
     pages = [None, "", "\r\n\r\n", "é" * 60, f"start{FAKE}", f"{FAKE}{FAKE}end{FAKE}", "x\r\n\r\nWARC/1.1\r\n", "plain" * 500,
+             "x\r\n\r\nWARC/1.1", "x\r\n\r\nWARC/1.1\r\nWARC/1.1\r\ny", "x\r\n\r\nWARC/1.1WARC/1.1\r\n", "WARC/1.1\r\n",
              "plain" * 500, "short", "short", "a" * 99 + "\r\n\r\n\r\n"]
-    pages += ["".join(r.choices(["text ", FAKE, "\r\n", "é"], k=r.randrange(40))) for _ in range(40)]
+    pages += ["".join(r.choices(["text ", FAKE, "\r\n", "é", "WARC/1.1", "\r\n\r\nWARC/1.1"], k=r.randrange(40))) for _ in range(40)]
     rows = [(i, f"http://host/{i}\r\nX: y" if i % 3 else None, p) for i, p in enumerate(pages)]
     spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     try:

@@ -8,7 +8,9 @@ edits. Version numbers must match exactly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 
 import ahocorasick
@@ -42,8 +44,9 @@ NOTICES = (
 EDIT_EVERY = 12  # one edit is allowed for each so many characters of a notice
 PHRASE_EDIT_EVERY = 8  # the same for a phrase
 
-# Wordings of another meaning that are few edits away from a phrase.
-LOOKALIKES = (("under the city license", ""), ("cc by nd", ""))
+# Short words that tell licences apart. Their letters may change places; a notice has other words to know it by,
+# so there as many letters as given may be wrong too.
+NAMES = {"mit": 1, "cc": 1, "gnu": 1, "nc": 0}
 
 # Lower-cases A-Z and turns every ASCII character that can't stand in a word into a space.
 _WORD_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
@@ -54,7 +57,7 @@ _PLACE = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.in
 
 @lru_cache(maxsize=8)
 def _prepared(notices: tuple[tuple[str, str], ...], edit_every: int):
-    """Automaton of all pieces, and for each notice its pattern, span of search and label."""
+    """Automaton of all pieces, and for each notice its pattern, span of search, label and names."""
     pieces: dict[str, list[tuple[int, int]]] = {}
     patterns = []
     for n, (notice, label) in enumerate(notices):
@@ -65,7 +68,8 @@ def _prepared(notices: tuple[tuple[str, str], ...], edit_every: int):
         for a, b in zip(cuts, cuts[1:], strict=False):
             pieces.setdefault(fuzzy[a:b], []).append((n, b))
         pattern = regex.compile(rf"(?e)(?<= )(?:{fuzzy}){{e<={edits}}}{exact}(?= )")
-        patterns.append((pattern, len(notice) + edits + 2, label))
+        names = [(w, NAMES[w] if edit_every > PHRASE_EDIT_EVERY else 0) for w in notice.split() if w in NAMES]
+        patterns.append((pattern, len(notice) + edits + 2, label, names))
     automaton = ahocorasick.Automaton()
     for piece, owners in pieces.items():
         automaton.add_word(piece, owners)
@@ -73,6 +77,24 @@ def _prepared(notices: tuple[tuple[str, str], ...], edit_every: int):
     return automaton, patterns
 
 
+class _Apart:
+    """Places that don't overlap; of two that do, the one added first stays."""
+
+    def __init__(self, places: Iterable[tuple] = ()):
+        self.places: list[tuple] = []
+        self.ends: list[int] = []  # sorted, and so are the starts behind them
+        self.starts: list[int] = []
+        for place in places:
+            self.add(place)
+
+    def add(self, place: tuple) -> None:
+        at = bisect_right(self.ends, place[0])
+        if at == len(self.ends) or place[1] <= self.starts[at]:
+            self.places.append(place)
+            self.starts.insert(at, place[0])
+            self.ends.insert(at, place[1])
+
+
 def _exact_places(joined: str, phrases: Sequence[tuple[str, str]]) -> list[tuple]:
     """Places (from, to, edits, label, exact) where a phrase's words stand consecutively."""
     found = []
@@ -84,6 +106,12 @@ def _exact_places(joined: str, phrases: Sequence[tuple[str, str]]) -> list[tuple
     return found
 
 
+def _holds(name: str, found: list[str], wrong: int) -> bool:
+    """Whether ``name`` is among the ``found`` words, with its letters in any order or ``wrong`` of them changed."""
+    same_size = (word for word in found if len(word) == len(name))
+    return any(sorted(w) == sorted(name) or sum(a != b for a, b in zip(w, name, strict=True)) <= wrong for w in same_size)
+
+
 def _near_places(joined: str, notices: tuple[tuple[str, str], ...], edit_every: int) -> list[tuple]:
     """Places of notices with few edits; of overlapping ones the one with fewest edits stands."""
     automaton, patterns = _prepared(notices, edit_every)
@@ -99,16 +127,15 @@ def _near_places(joined: str, notices: tuple[tuple[str, str], ...], edit_every:
                 own.append([start, stop])
     found = []
     for notice, spans in windows.items():
-        pattern, _, label = patterns[notice]
+        pattern, _, label, names = patterns[notice]
         for start, stop in spans:
             for m in pattern.finditer(joined, max(0, start - 2), min(len(joined), stop + 2)):
-                found.append((m.start(), m.end(), sum(m.fuzzy_counts), label, False))
-    found.sort(key=lambda p: (p[2], p[0] - p[1], p[0], p[3]))
-    best: list[tuple] = []
-    for place in found:
-        if all(place[1] <= other[0] or other[1] <= place[0] for other in best):
-            best.append(place)
-    return best
+                if all(_holds(name, m[0].split(), wrong) for name, wrong in names):
+                    found.append((m.start(), m.end(), sum(m.fuzzy_counts), label, False))
+    best = _Apart()
+    for place in sorted(found, key=lambda p: (p[2], p[0] - p[1], p[0], p[3])):
+        best.add(place)
+    return best.places
 
 
 def find_places(
@@ -120,10 +147,13 @@ def find_places(
     joined = f" {b' '.join(words).decode()} "
     places = _exact_places(joined, phrases) + _near_places(joined, notices, edit_every)
     # Misspelled phrases count where nothing else was found.
-    for near in _near_places(joined, (*phrases, *LOOKALIKES), PHRASE_EDIT_EVERY):
-        if near[3] and all(near[1] <= p[0] or p[1] <= near[0] for p in places):
-            places.append(near)
-    word = lambda at: joined.count(" ", 0, at) - 1
+    known = _Apart(sorted(places))
+    taken = len(known.places)
+    for near in _near_places(joined, phrases, PHRASE_EDIT_EVERY):
+        known.add(near)
+    places += known.places[taken:]
+    spaces = [m.start() for m in re.finditer(" ", joined)] if places else []
+    word = lambda at: bisect_left(spaces, at) - 1
     return len(words), [
         {"label": label, "start": word(start), "end": word(end) + 1, "edits": edits, "exact": exact}
         for start, end, edits, label, exact in sorted(places)]
@@ -136,8 +166,8 @@ def scan_licenses(
     """Add ``n_words`` and ``places`` (label, start and end in words, edits, exact) to each document.
 
     ``exact`` places are those of ``phrases``; the others hold a notice with at most one edit for
-    each ``edit_every`` of its characters, or a phrase with one for each PHRASE_EDIT_EVERY. A null text counts as empty and has no places. One pass
-    over whole texts without a shuffle.
+    each ``edit_every`` of its characters, or a phrase with one for each PHRASE_EDIT_EVERY. A null text
+    counts as empty and has no places. One pass over whole texts without a shuffle.
     """
     phrases, notices = tuple(map(tuple, phrases)), tuple(map(tuple, notices))
 

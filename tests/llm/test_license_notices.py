@@ -49,3 +49,13 @@ def test_other_versions_and_plain_prose_are_no_notices():
     assert not find_places("licensed under the gnu general public license version 7")[1]
     assert not find_places("she was released under the old bridge and the permission was never granted")[1]
     assert {p["label"] for p in find_places("Licensed under the GNU General Public Licence, version 2")[1]} == {"gpl-2"}
+
+
+def test_names_of_other_licences_are_no_misspellings():
+    for text in ("licensed under the mpl license", "released under the mpl license", "licensed under cc by nd"):
+        assert not find_places(text)[1], text
+
+
+def test_thousands_of_notices_in_one_text():
+    words, places = find_places("released under the mit licence and so on. " * 16_000)
+    assert words == 16_000 * 8 and [p["start"] for p in places] == list(range(0, words, 8))

@@ -2,9 +2,9 @@
 
 A rule names a host and a path; it fits that host, all its subdomains and every path that starts
 with the rule's. Each URL is expanded into all its host suffixes combined with all its path prefixes
-that end in a slash, so a fitting rule equals one of the expressions. Expressions and rules meet in
-an equi-join on a short prefix of their digests, small enough to keep for very large rule sets; the
-full digests then confirm the match, and the longest fitting rule wins.
+that end in a slash, as deep as any rule goes, so a fitting rule equals one of the expressions.
+Expressions and rules meet in an equi-join on a short prefix of their digests, small enough to keep
+for very large rule sets; the full digests then confirm the match, and the longest fitting rule wins.
 """
 
 from __future__ import annotations
@@ -27,10 +27,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _expressions(host: Column, path: Column) -> Column:
-    labels, parts = F.split(host, r"\.", -1), F.split(path, "/", -1)
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.concat_ws(".", F.slice(labels, i, F.size(labels))))
+def _expressions(host: Column, path: Column, labels_most: int, slashes_most: int) -> Column:
+    """Host suffixes of up to ``labels_most`` labels with path prefixes of up to ``slashes_most`` slashes."""
+    labels, parts = F.split(host, r"\.", -1), F.split(path, "/", slashes_most + 1)
+    suffixes = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(labels_most))),
+                           lambda i: F.concat_ws(".", F.slice(labels, -i, i)))
     prefixes = F.transform(F.sequence(F.lit(1), F.size(parts) - 1),
                            lambda i: F.concat(F.concat_ws("/", F.slice(parts, 1, i)), F.lit("/")))
     prefixes = F.when(path.contains("/"), prefixes).otherwise(F.array().cast("array<string>"))
@@ -55,9 +56,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     listed = listed.withColumn("rule_digest", digest(F.col("rule"))).withColumn(
         "short", F.substring("rule_digest", 1, PREFIX_DIGITS))
 
+    # No rule equals an expression with more labels or slashes than the deepest rule has.
+    deepest = rules.agg(F.max(F.size(F.split("host", r"\.", -1))), F.max(F.size(F.split("path", "/", -1)) - 1)).first()
+    labels_most, slashes_most = (max(1, n or 1) for n in deepest)
+
     split = pages.withColumn("host", url_host(F.col(url))).withColumn("path", url_path(F.col(url)))
     places = split.select("host", "path").distinct()
-    expanded = places.select("host", "path", F.explode(_expressions(F.col("host"), F.col("path"))).alias("e"))
+    expanded = places.select("host", "path", F.explode(_expressions(F.col("host"), F.col("path"), labels_most, slashes_most)).alias("e"))
     hashed = expanded.select("host", "path", digest(F.col("e")).alias("digest")).withColumn(
         "short", F.substring("digest", 1, PREFIX_DIGITS))
     fitting = hashed.join(listed, "short").where(F.col("digest") == F.col("rule_digest"))

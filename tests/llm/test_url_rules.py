@@ -24,7 +24,7 @@ def test_longest_fitting_rule_wins(spark):
     r = random.Random(1)
     urls = [None, "", "net/", "http://", "http://NET", "http://net/", "x://y://net/en/", "http://a.b.example.net/en/?q=/x",
             "https://example.com/de", "https://example.com//de/", "http://example.net#/en/", "http://net.org/fr/a\nb", "http://.net/",
-            "http://example.net./en/", "http://a.example.net/en/x/" + "y/" * 300]
+            "http://example.net./en/", "http://a.example.net/en/x/" + "y/" * 30_000, "http://" + "a." * 30_000 + "example.net/en/x/"]
     hosts, paths = ["a.example.net", "www.Example.com", "example.org", "notexample.net", "net"], ["", "/", "/en", "/en/x", "/en/x/y", "/de/1", "/fr/"]
     urls += [f"https://{r.choice(hosts)}{r.choice(paths)}{r.choice(['', '?a=b', '#top'])}" for _ in range(80)]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, rule string")

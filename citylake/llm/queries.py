@@ -17,6 +17,7 @@ from citylake.llm.license_notices import scan_licenses
 from citylake.llm.passage_dedup import remove_passages, repeated_passages
 from citylake.llm.repetition import judge_repetition
 from citylake.llm.retrieval_packing import pack_documents
+from citylake.llm.sampling import in_share
 from citylake.llm.secret_strings import KINDS, find_secrets, fit_models, harvest_samples
 from citylake.llm.simhash import link_near_duplicates
 from citylake.llm.toxicity import THRESHOLD, learn_lexicon, score_toxicity
@@ -60,8 +61,7 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def secret_models(docs: DataFrame) -> list[float]:
     """Character models from a sample of about SECRET_SAMPLE of ``docs``, chosen by the hash of their text."""
     share = SECRET_SAMPLE / max(1, docs.count())
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < min(1_000_000, int(share * 1_000_000)))
-    return fit_models(harvest_samples(sample))
+    return fit_models(harvest_samples(docs.where(in_share(share, "text"))))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

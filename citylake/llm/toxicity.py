@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake.config import ensure_checkpoint_dir
+from citylake.llm.sampling import in_share
 
 SAMPLE_DOCUMENTS = 20_000  # labelled documents, about, that the lexicon is learned from
 STEM_LENGTHS = (4, 12)  # characters of the shortest and longest stem
@@ -232,13 +233,12 @@ def learn_lexicon(
     labels = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).groupBy(doc_id).agg(
         (F.max(label) == 1).alias("toxic"))
     share = min(1.0, sample_documents / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = labels.where(in_share(share, doc_id))
     rows = docs.select(doc_id, F.col(text).alias("text")).join(F.broadcast(chosen), doc_id)
     distinct = F.arrow_udf(_distinct_words, "array<string>")
-    # Copies of a document share its longest word; one of them is enough to learn from.
-    longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w), w)))
-    rows = rows.select("toxic", distinct("text").alias("words")).withColumn("longest", longest).dropDuplicates(
-        ["toxic", "longest"]).select("toxic", "words").checkpoint()
+    # Of copies of a document one is enough to learn from.
+    rows = rows.select("toxic", F.sha2(F.col("text").cast("binary"), 256).alias("digest"), distinct("text").alias("words"))
+    rows = rows.dropDuplicates(["toxic", "digest"]).select("toxic", "words").checkpoint()
     size, every = rows.agg(F.count_if("toxic"), F.count(F.lit(1))).first()
     if not size:
         return Lexicon()

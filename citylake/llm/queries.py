@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from citylake.config import fresh_dir
 from citylake.llm.benchmark_leaks import find_leaks
+from citylake.llm.collocations import mine_phrases
+from citylake.llm.jaccard_join import join_similar
+from citylake.llm.lexical_search import rank_documents
 from citylake.llm.license_notices import scan_licenses
 from citylake.llm.passage_dedup import remove_passages, repeated_passages
 from citylake.llm.repetition import judge_repetition
@@ -132,3 +135,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         number("record_id").alias("page_id"), own("payload_bytes", F.col("declared_bytes")).alias("payload_bytes"),
         own("payload_digest", F.regexp_replace("declared_digest", "^sha256:", "")).alias("payload_digest"),
         "record_type", number("refers_to").alias("refers_to"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share most of their word shingles."""
+    return join_similar(_read(spark, folder, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The best matching documents of every benchmark item."""
+    return rank_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_phrases(_read(spark, folder, "documents"))

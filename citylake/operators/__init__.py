@@ -8,11 +8,14 @@ from citylake.operators.replace import (
     recent_lifetimes,
     replace_range,
     replace_recent,
+    rows_after_range_runs,
+    rows_after_recent_runs,
     survivors_of_range_runs,
     survivors_of_recent_runs,
 )
 
 __all__ = [
     "assign_daily_runs", "duplicate_groups", "keep_first", "number_rows", "range_lifetimes",
-    "recent_lifetimes", "replace_range", "replace_recent", "survivors_of_range_runs", "survivors_of_recent_runs",
+    "recent_lifetimes", "replace_range", "replace_recent", "rows_after_range_runs", "rows_after_recent_runs",
+    "survivors_of_range_runs", "survivors_of_recent_runs",
 ]

@@ -58,11 +58,14 @@ def run_time(run: Column, first_run: dt.datetime) -> Column:
     return F.timestamp_add("DAY", run, _ts_lit(first_run))
 
 
-def _covering_runs(batches: DataFrame, key: str, city: str) -> DataFrame:
-    """(_city, _key, _run) for each run whose batch names the city and whose bounds cover the key."""
+def _covering_runs(batches: DataFrame, key: str, city: str, rows: DataFrame | None = None) -> DataFrame:
+    """(_city, _key, _run) for each run whose batch names the city and whose bounds cover the key.
+
+    The keys are those of ``rows``, or of the batches themselves.
+    """
     bounds = batches.groupBy("run").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
     members = batches.select(F.col("run").alias("_run"), F.col(city).alias("_city")).distinct()
-    keys = batches.select(F.col(city).alias("_city"), F.col(key).alias("_key")).distinct()
+    keys = (batches if rows is None else rows).select(F.col(city).alias("_city"), F.col(key).alias("_key")).distinct()
     # One bounds row per run: the span's day count bounds this side.
     covering = keys.join(
         F.broadcast(bounds.withColumnRenamed("run", "_run")),
@@ -87,6 +90,23 @@ def survivors_of_range_runs(batches: DataFrame, key: str, city: str = "city") ->
     )
 
 
+def rows_after_range_runs(rows: DataFrame, batches: DataFrame, key: str, city: str = "city") -> DataFrame:
+    """Rows stored before all runs of ``batches`` that none of their range deletes removes."""
+    deleted = _covering_runs(batches, key, city, rows).select("_city", "_key").distinct()
+    return rows.join(deleted, (F.col(city) == F.col("_city")) & (F.col(key) == F.col("_key")), "left_anti")
+
+
+def rows_after_recent_runs(rows: DataFrame, batches: DataFrame, time_col: Column, first_run: dt.datetime,
+                           city: str = "city") -> DataFrame:
+    """Rows stored before all runs of ``batches`` that none of their recent-rows deletes removes.
+
+    The first run that names a city deletes the most of it, since later ones look back less far.
+    """
+    since = F.timestamp_add("DAY", F.min("run") - F.lit(1), _ts_lit(first_run)).alias("_since")
+    deletes = batches.groupBy(F.col(city).alias("_city")).agg(since)
+    return rows.join(deletes, (F.col(city) == F.col("_city")) & (time_col >= F.col("_since")), "left_anti")
+
+
 def range_lifetimes(batches: DataFrame, key: str, city: str = "city") -> DataFrame:
     """All runs' batches with ``until``, the later run whose range delete removes the row.
 

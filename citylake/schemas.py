@@ -122,6 +122,29 @@ def csv_text_schema(headers: list[tuple[str, str]]) -> T.StructType:
 RESTAURANT_CSV = csv_text_schema(RESTAURANT_HEADERS)
 HOTEL_CSV = csv_text_schema(HOTEL_HEADERS)
 
+_TYPES = {"long": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(), "string": T.StringType(),
+          "boolean": T.BooleanType(), "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType()}
+
+
+def _table(columns: str) -> T.StructType:
+    """Schema from ``name type, ...``, which needs no session."""
+    return T.StructType([T.StructField(name, _TYPES[type_]) for name, type_ in map(str.split, columns.split(","))])
+
+
+# The silver tables.
+SILVER_DAILY = _table(
+    "id long, city string, date date, temp_max double, temp_min double, wind_speed_max double, weather_code int, "
+    "ingested_at timestamp_ntz")
+SILVER_HOURLY = _table(
+    "id long, city string, date timestamp_ntz, temp double, humidity int, rain boolean, showers boolean, "
+    "snowfall boolean, visibility int, wind_speed double, weather_code int, ingested_at timestamp_ntz")
+SILVER_CURRENT = _table(
+    "id long, city string, date timestamp_ntz, temperature double, is_day boolean, rain boolean, snowfall boolean, "
+    "showers boolean, weather_code int, wind_speed double, humidity double, precipitation boolean, ingested_at date")
+SILVER_LANDMARKS = _table(
+    "id long, city string, score double, distance double, latitude double, longitude double, address string, "
+    "category string, landmark_name string, ingested_at timestamp_ntz")
+
 # Published (warehouse) names of the six landing tables.
 PUBLISHED_NAMES = {
     "bronze_hotels": "Bronze_hotel_data",

@@ -98,9 +98,9 @@ class VersionedTable:
         return version
 
 
-def create_if_absent(spark: SparkSession, schema: StructType, path: str, partition_by: str) -> None:
-    """Create an empty partitioned table at ``path``; a table that is there already stays as it is."""
-    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(partition_by).parquet(path)
+def create_if_absent(spark: SparkSession, schema: StructType, path: str, *partition_by: str) -> None:
+    """Create an empty table at ``path``; a table that is there already stays as it is."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partition_by).parquet(path)
 
 
 def materialize(df: DataFrame, layer: str, name: str) -> DataFrame:

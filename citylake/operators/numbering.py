@@ -45,3 +45,22 @@ def number_rows(
         .withColumn(name, (base + F.col("_nr_off") + local).cast("long"))
         .drop("_nr_mid", "_nr_part", "_nr_off")
     )
+
+
+def number_records(df: DataFrame, source: str, line: str, name: str) -> DataFrame:
+    """Add ``name``, the number of each row in the order of (source, line), from 1.
+
+    Where each source's lines are numbered 1, 2, ... without gaps, a row's number is its line plus the
+    lines of earlier sources: only one row for each source is joined, and no full row is shuffled to
+    be sorted. Other rows are numbered by :func:`number_rows`.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    sources = df.groupBy(source).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(line).alias("_first"), F.max(line).alias("_last"),
+        F.count_distinct(line).alias("_lines")).checkpoint()
+    regular = (F.col("_first") == 1) & (F.col("_last") == F.col("_rows")) & (F.col("_lines") == F.col("_rows"))
+    if not sources.where(~F.coalesce(regular, F.lit(False)) | F.col(source).isNull()).isEmpty():
+        return number_rows(df, [F.col(source), F.col(line)], name)
+    before = Window.orderBy(source).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sources.select(source, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    return df.join(offsets, source).withColumn(name, (F.col(line) + F.col("_before")).cast("long")).drop("_before")

@@ -18,21 +18,29 @@ from pyspark.sql import types as T
 from citylake import schemas
 from citylake.config import RunClock, fresh_dir, lake_dir
 from citylake.functions import digits_to_long, na_to_null, plain_decimal
-from citylake.operators import keep_first, number_rows
+from citylake.operators import keep_first, number_records, number_rows
 from citylake.sinks import VersionedTable, create_if_absent
-from citylake.sources import input_version, read_table
+from citylake.sources import folder_lake, read_table, stored_columns
 
 
 def _now_lit(now: dt.datetime):
     return F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _validate_snapshot(csv: DataFrame, schema) -> None:
-    """Refuse a snapshot whose columns differ from the expected text layout."""
-    missing = [f.name for f in schema.fields if f.name not in csv.columns]
-    extra = [c for c in csv.columns if c not in schema.fieldNames()]
-    if missing or extra:
-        raise ValueError(f"snapshot layout mismatch: missing={missing} unknown={extra}")
+def validate_snapshot(found: T.StructType, schema: T.StructType) -> None:
+    """Refuse a snapshot whose columns or their types differ from the expected text layout."""
+    types, expected = ({f.name: f.dataType for f in s.fields} for s in (found, schema))
+    missing, unknown = sorted(expected.keys() - types.keys()), sorted(types.keys() - expected.keys())
+    retyped = sorted(c for c in types.keys() & expected.keys() if types[c] != expected[c])
+    if missing or unknown or retyped:
+        raise ValueError(f"snapshot layout mismatch: {missing=} {unknown=} {retyped=}")
+
+
+def overlong_text(csv: DataFrame, limits: dict[str, int]) -> DataFrame:
+    """Fields with more characters than their warehouse column takes: source_file, line_no, field, length, limit."""
+    fields = F.array(*(F.struct(F.lit(c).alias("field"), F.length(c).alias("length"), F.lit(n).alias("limit"))
+                       for c, n in limits.items()))
+    return csv.select("source_file", "line_no", F.inline(F.filter(fields, lambda f: f["length"] > f["limit"])))
 
 
 # ---------------------------------------------------------------- restaurants
@@ -42,7 +50,7 @@ def load_restaurants(csv: DataFrame, now: dt.datetime, numbered: bool = True) ->
 
     With ``numbered=False`` the id is NULL and (source_file, line_no) stay as the order key.
     """
-    _validate_snapshot(csv, schemas.RESTAURANT_CSV)
+    validate_snapshot(csv.schema, schemas.RESTAURANT_CSV)
     typed = csv.select(
         "source_file", "line_no",
         digits_to_long(na_to_null(F.col("restaurant_id"))).alias("resturantid"),
@@ -55,7 +63,7 @@ def load_restaurants(csv: DataFrame, now: dt.datetime, numbered: bool = True) ->
             "ingested_at"]
     if not numbered:
         return typed.withColumn("id", F.lit(None).cast("long")).select(*cols, "source_file", "line_no")
-    return number_rows(typed, [F.col("source_file"), F.col("line_no")], "id").select(*cols)
+    return number_records(typed, "source_file", "line_no", "id").select(*cols)
 
 
 def restaurant_conversion_report(csv: DataFrame) -> DataFrame:
@@ -76,39 +84,41 @@ def restaurant_conversion_report(csv: DataFrame) -> DataFrame:
 
 def load_hotels(csv: DataFrame, now: dt.datetime) -> DataFrame:
     """Typed hotel snapshot: four numeric fields parsed, all other text kept as given."""
-    _validate_snapshot(csv, schemas.HOTEL_CSV)
+    validate_snapshot(csv.schema, schemas.HOTEL_CSV)
     cols = []
     for _, c in schemas.HOTEL_HEADERS:
         v = na_to_null(F.col(c))
         cols.append((plain_decimal(v) if c in schemas.HOTEL_NUMERIC else v).alias(c))
     typed = csv.select("source_file", "line_no", *cols, _now_lit(now).alias("ingested_at"))
-    numbered = number_rows(typed, [F.col("source_file"), F.col("line_no")], "id")
+    numbered = number_records(typed, "source_file", "line_no", "id")
     return numbered.select("id", *[c for _, c in schemas.HOTEL_HEADERS], "ingested_at")
 
 
-def _snapshot_table(spark: SparkSession, name: str) -> VersionedTable:
-    return VersionedTable(spark, f"{lake_dir(spark)}/bronze/{name}")
+def _replace_snapshot(spark: SparkSession, data_dir: str, source: str, layout: T.StructType, load,
+                      name: str, limits: dict[str, int]) -> VersionedTable:
+    """Load one snapshot in place of the last; one whose files have another layout leaves the last as it is."""
+    now = RunClock.from_session(spark).now
+    validate_snapshot(stored_columns(spark, data_dir, source), layout)
+    csv, label = read_table(spark, data_dir, source), f"snapshot@{now.isoformat()}"
+    table = VersionedTable(spark, f"{lake_dir(spark)}/bronze/{name}")
+    VersionedTable(spark, table.path + "_overlong").commit(overlong_text(csv, limits), label)
+    table.commit(load(csv, now), label)
+    return table
 
 
 def load_restaurants_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the bronze restaurant snapshot with the typed CSV rows; report unconverted rows."""
-    clock = RunClock.from_session(spark)
-    csv = read_table(spark, data_dir, "restaurant_csv")
-    loaded = load_restaurants(csv, clock.now)
-    table = _snapshot_table(spark, "restaurant_data")
-    table.commit(loaded, f"snapshot@{clock.now.isoformat()}")
+    """Replace the bronze restaurant snapshot with the typed CSV rows; report unconverted and over-long fields."""
+    table = _replace_snapshot(spark, data_dir, "restaurant_csv", schemas.RESTAURANT_CSV, load_restaurants,
+                              "restaurant_data", schemas.RESTAURANT_TEXT_LIMITS)
     VersionedTable(spark, table.path + "_unconverted").commit(
-        restaurant_conversion_report(csv), f"snapshot@{clock.now.isoformat()}")
+        restaurant_conversion_report(read_table(spark, data_dir, "restaurant_csv")), table.latest()[1])
     return table.read()
 
 
 def load_hotels_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the bronze hotel snapshot with the typed CSV rows."""
-    clock = RunClock.from_session(spark)
-    loaded = load_hotels(read_table(spark, data_dir, "hotel_csv"), clock.now)
-    table = _snapshot_table(spark, "hotel_data")
-    table.commit(loaded, f"snapshot@{clock.now.isoformat()}")
-    return table.read()
+    """Replace the bronze hotel snapshot with the typed CSV rows; report over-long fields."""
+    return _replace_snapshot(spark, data_dir, "hotel_csv", schemas.HOTEL_CSV, load_hotels, "hotel_data",
+                             schemas.HOTEL_TEXT_LIMITS).read()
 
 
 # ---------------------------------------------------------------- payload ingest
@@ -184,7 +194,6 @@ def ingest(spark: SparkSession, locations: DataFrame, bronze: DataFrame, respons
 
 def _ingest_job(spark: SparkSession, data_dir: str, table: str, api: str) -> DataFrame:
     clock = RunClock.from_session(spark)
-    version = input_version(spark, data_dir, ["locations", table, "api_responses"])
     return ingest(
         spark,
         read_table(spark, data_dir, "locations"),
@@ -192,7 +201,7 @@ def _ingest_job(spark: SparkSession, data_dir: str, table: str, api: str) -> Dat
         read_table(spark, data_dir, "api_responses"),
         api,
         clock.now,
-        f"{lake_dir(spark)}/bronze/{table}/{version}",
+        f"{folder_lake(spark, data_dir)}/{table}",
         fresh_dir(spark, f"failed_fetches_{table}"),
     )
 

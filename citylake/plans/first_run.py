@@ -21,6 +21,7 @@ from citylake.plans import bronze as B
 from citylake.plans import publish as P
 from citylake.plans import refresh as R
 from citylake.plans import silver as S
+from citylake.plans.silver_tables import SilverTable
 from citylake.sinks import VersionedTable
 from citylake.sources import input_version, read_table
 from citylake.sources.fetch import forecast_request, poi_request, replay
@@ -47,14 +48,28 @@ def fetch_due(spark: SparkSession, locations: DataFrame, fetcher: Fetcher, api:
     return B.appended_rows(spark, path).drop("ingest_date")
 
 
+def create_landing_tables(spark: SparkSession, root: str) -> dict[str, SilverTable | VersionedTable]:
+    """The eight landing tables under ``root``: those that are absent are created empty, none is emptied.
+
+    Returns the four silver tables and the two snapshots; the payload tables are plain folders.
+    """
+    for name in ("weather_raw", "landmark_raw"):
+        B.appended_rows(spark, f"{root}/{name}")
+    tables = {f"silver_{kind}": SilverTable(spark, f"{root}/silver_{kind}", kind) for kind in R.BACKFILLS}
+    for name, layout, load in (("restaurant_data", schemas.RESTAURANT_CSV, B.load_restaurants),
+                               ("hotel_data", schemas.HOTEL_CSV, B.load_hotels)):
+        tables[name] = VersionedTable(spark, f"{root}/{name}")
+        if tables[name].latest() is None:
+            tables[name].commit(load(spark.createDataFrame([], layout), dt.datetime.min), "created")
+    return tables
+
+
 def first_run(spark: SparkSession, locations: DataFrame, forecasts: Fetcher, pois: Fetcher,
               restaurant_csv: DataFrame, hotel_csv: DataFrame, now: dt.datetime, root: str) -> DataFrame:
     """Fetch, load, flatten, publish, stage and profile under ``root``; returns the city profile."""
     run = f"{now.isoformat()}-{uuid.uuid4().hex[:8]}"
 
-    def table(name):
-        return VersionedTable(spark, f"{root}/{name}")
-
+    tables = create_landing_tables(spark, root)
     weather = fetch_due(spark, locations, forecasts, schemas.WEATHER_SOURCE, now, f"{root}/weather_raw",
                         fresh_dir(spark, "forecast_answers"))
     landmarks = fetch_due(spark, locations, pois, schemas.POI_SOURCE, now, f"{root}/landmark_raw",
@@ -62,14 +77,14 @@ def first_run(spark: SparkSession, locations: DataFrame, forecasts: Fetcher, poi
     snapshots = {}
     for name, rows in (("restaurant_data", B.load_restaurants(restaurant_csv, now)),
                        ("hotel_data", B.load_hotels(hotel_csv, now))):
-        target = table(name)
-        target.commit(rows, run)
-        snapshots[name] = target.read()
-    silver = {
-        kind: S.run_silver(kind, landmarks if kind == "landmarks" else weather, table(f"silver_{kind}"),
-                           table(f"silver_{kind}_rejects"), now, label=run)
-        for kind in R.BACKFILLS
-    }
+        tables[name].commit(rows, run)
+        snapshots[name] = tables[name].read()
+    silver = {}
+    for kind in R.BACKFILLS:
+        target, payloads = tables[f"silver_{kind}"], landmarks if kind == "landmarks" else weather
+        target.quarantine(payloads, now)
+        target.apply(payloads, S.Runs.single(now), run)
+        silver[kind] = target.read()
     P.publish(spark, {"bronze_hotels": snapshots["hotel_data"], "bronze_restaurants": snapshots["restaurant_data"],
                       **{f"silver_{kind}": rows for kind, rows in silver.items()}})
     models = R.build_models(spark, f"{root}/models", run, silver, snapshots["restaurant_data"],

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citylake.config import RunClock, lake_dir
+from citylake.config import RunClock
 from citylake.functions import midnight, trim_spaces
 from citylake.operators import range_lifetimes, recent_lifetimes
 from citylake.operators.replace import run_time
@@ -19,7 +19,7 @@ from citylake.plans import marts as M
 from citylake.plans import silver as S
 from citylake.plans import staging as G
 from citylake.sinks import create_if_absent
-from citylake.sources import input_version, read_table
+from citylake.sources import folder_lake, read_table
 
 HISTORY_COLUMNS = ["run_date", *M.PROFILE_COLUMNS]
 
@@ -114,9 +114,8 @@ def extend_history(weather: DataFrame, landmarks: DataFrame, restaurants: DataFr
 
 def city_profile_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's profile after each daily run of the span."""
-    version = input_version(spark, data_dir, ["weather_raw", "landmark_raw", "restaurant_csv"])
     return extend_history(
         read_table(spark, data_dir, "weather_raw"), read_table(spark, data_dir, "landmark_raw"),
         G.stg_restaurants(G.bronze_restaurants(spark, data_dir, numbered=False)),
         S.Runs.span(RunClock.from_session(spark)),
-        f"{lake_dir(spark)}/gold_layer/city_profile_history/{version}")
+        f"{folder_lake(spark, data_dir)}/city_profile_history")

@@ -1,9 +1,8 @@
 """Backfills and the whole refresh, from raw tables to the checked mart.
 
-The daily silver runs of a span are replayed set-based (see
-:mod:`citylake.operators.replace`): one job computes the table every run leaves behind.
-:func:`replay_runs` is the run-by-run form for small increments; it commits one version per
-run and resumes after the last committed run.
+The silver tables are kept at a fixed place (see :mod:`citylake.plans.silver_tables`): a backfill does
+the daily runs that its table still lacks, several at once. :func:`replay_runs` does them one by one
+on a versioned table.
 
 :func:`refresh_all` runs every stage and commits each stage's output under a label naming
 the inputs' present content and ``now``; a rerun skips committed stages, so a stop costs only the
@@ -23,8 +22,9 @@ from citylake.plans import marts as M
 from citylake.plans import quality as Q
 from citylake.plans import silver as S
 from citylake.plans import staging as G
-from citylake.sinks import VersionedTable, materialize
-from citylake.sources import input_version, read_table
+from citylake.plans.silver_tables import SilverTable
+from citylake.sinks import VersionedTable, materialize, point_table
+from citylake.sources import folder_lake, input_version, read_table
 
 BACKFILLS = {
     "daily": (S.daily_backfill, "weather_raw"),
@@ -54,11 +54,17 @@ def _stage(table: VersionedTable, label: str, build) -> DataFrame:
 
 
 def _backfill_job(kind: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored silver table after the runs that it still lacks up to ``now``.
+
+    A table that is already past ``now`` stays as it is, and its former state is worked out anew.
+    """
     clock = RunClock.from_session(spark)
-    build, table = BACKFILLS[kind]
-    target = VersionedTable(spark, f"{lake_dir(spark)}/backfill/silver_{kind}")
-    label = f"{input_version(spark, data_dir, [table])}@{clock.now.isoformat()}"
-    return _stage(target, label, lambda: build(read_table(spark, data_dir, table), S.Runs.span(clock)))
+    build, name = BACKFILLS[kind]
+    bronze, runs = read_table(spark, data_dir, name), S.Runs.span(clock)
+    place = f"{folder_lake(spark, data_dir)}/runs-from-{clock.span_start:%Y%m%dT%H%M}"
+    table = SilverTable(spark, f"{place}/silver_{kind}", kind)
+    last = table.position()[0]
+    return build(bronze, runs) if last is not None and last > clock.now else table.catch_up(bronze, runs)
 
 
 def silver_daily_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,11 +128,11 @@ def build_models(spark: SparkSession, root: str, label: str, silver: dict[str, D
     models = {}
     for name, (stored, build) in stg.items():
         models[name] = _stage(table(stored), label, build)
-        _register("silver_layer", stored, _path_of(table(stored), label))
+        point_table(spark, "silver_layer", stored, _path_of(table(stored), label))
     mart = "mart_city_destination_profile"
     models["profile"] = _stage(table(mart), label, lambda: M.city_profile(
         models["daily"], models["current"], models["landmarks"], models["restaurants"], now))
-    _register("gold_layer", mart, _path_of(table(mart), label))
+    point_table(spark, "gold_layer", mart, _path_of(table(mart), label))
     checks = _stage(table("checks"), label, lambda: Q.run_checks(models))
     for row in checks.where(F.col("failures") > 0).collect():
         check = row["check_name"]
@@ -134,13 +140,6 @@ def build_models(spark: SparkSession, root: str, label: str, silver: dict[str, D
     return models
 
 
-def _register(layer: str, name: str, path: str) -> None:
-    spark = SparkSession.getActiveSession()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
-
-
 def _path_of(table: VersionedTable, label: str) -> str:
     return table.path_of(table.version_of(label))
 

@@ -119,6 +119,11 @@ def csv_text_schema(headers: list[tuple[str, str]]) -> T.StructType:
     return T.StructType(fields)
 
 
+# Characters that the warehouse's text columns take.
+RESTAURANT_TEXT_LIMITS = {"restaurant_name": 100, "category": 255, "city": 100, "area": 100}
+HOTEL_TEXT_LIMITS = {"type": 100, "name": 250, "check_in_time": 100, "check_out_time": 100,
+                     **{price: 150 for price in HOTEL_PRICE_COLUMNS}}
+
 RESTAURANT_CSV = csv_text_schema(RESTAURANT_HEADERS)
 HOTEL_CSV = csv_text_schema(HOTEL_HEADERS)
 

@@ -106,13 +106,27 @@ def create_if_absent(spark: SparkSession, schema: StructType, path: str, *partit
 def materialize(df: DataFrame, layer: str, name: str) -> DataFrame:
     """Rebuild ``layer.name`` in full and return it read back from the catalog.
 
-    The data goes to a new folder under the lake; the catalog entry is then swapped to it,
-    so readers never see a half-written table.
+    The data goes to a new folder under the lake, and the table is then pointed to it. Folders that
+    no table points to any more can be removed once their last readers are done.
     """
     spark = df.sparkSession
     location = f"{lake_dir(spark)}/{layer}/{name}/{uuid.uuid4().hex[:12]}"
     df.write.parquet(location)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-    spark.catalog.createTable(f"{layer}.{name}", path=location, source="parquet")
+    point_table(spark, layer, name, location)
     return spark.table(f"{layer}.{name}")
+
+
+def point_table(spark: SparkSession, layer: str, name: str, location: str) -> None:
+    """Let the catalog table ``layer.name`` read the Parquet files at ``location``.
+
+    An existing table with the same columns only changes its location, so readers find it at any time.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    table = f"{layer}.{name}"
+    columns = lambda df: [(f.name, f.dataType) for f in df.schema]
+    if spark.catalog.tableExists(table):
+        if columns(spark.table(table)) == columns(spark.read.parquet(location)):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=location, source="parquet")

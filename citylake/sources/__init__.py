@@ -1,5 +1,5 @@
 """Readers: lake tables, CSV snapshot files and the HTTP fetchers."""
 
-from citylake.sources.tables import input_version, read_table
+from citylake.sources.tables import folder_lake, input_version, read_table, stored_columns
 
-__all__ = ["input_version", "read_table"]
+__all__ = ["folder_lake", "input_version", "read_table", "stored_columns"]

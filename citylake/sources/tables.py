@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from citylake import schemas
+from citylake.config import lake_dir
 
 _SCHEMAS = {
     "weather_raw": schemas.BRONZE_PAYLOAD,
@@ -29,6 +30,17 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
+def folder_lake(spark: SparkSession, data_dir: str) -> str:
+    """Where the tables kept for one folder of raw tables live, whatever is added to the folder."""
+    folder = data_dir.rstrip("/")
+    return f"{lake_dir(spark)}/{folder.rpartition('/')[2]}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+
+
+def stored_columns(spark: SparkSession, data_dir: str, name: str) -> StructType:
+    """The columns that a table's files really have, over all of them; nothing but their footers is read."""
+    return spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name)).schema
+
+
 def input_version(spark: SparkSession, data_dir: str, names: list[str]) -> str:
     """A short name for the present content of some tables, by place, size, file count and change time.
 

@@ -2,9 +2,9 @@
 
 The stream only signals new bronze files; each micro-batch re-reads the bronze lookback
 (the recent-rows delete assumes the batch holds all recent rows) and runs the four silver
-jobs as of the newest ingest time stored. Every commit is labelled with the job and the
-micro-batch's number, and a micro-batch that is already committed is skipped, so a replayed batch
-after a restart changes nothing.
+jobs as of the newest ingest time stored. They rewrite only the days that they touch. Every run is
+noted with the micro-batch's number, and a micro-batch that is already noted is skipped, so a
+replayed batch after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -17,19 +17,20 @@ from pyspark.sql import functions as F
 from citylake import schemas
 from citylake.config import fresh_dir
 from citylake.plans import silver as S
-from citylake.sinks import VersionedTable
+from citylake.plans.silver_tables import SilverTable
 from citylake.sources.tables import stream_table, table_path
 
 KINDS = {"daily": "weather", "hourly": "weather", "current": "weather", "landmarks": "landmark"}
 
 
-def refresh_batch(spark: SparkSession, bronze: dict[str, DataFrame], targets: dict[str, VersionedTable],
-                  now: dt.datetime, batch_id: int) -> None:
-    """Run the four silver jobs as of ``now`` unless this micro-batch is already committed."""
+def refresh_batch(bronze: dict[str, DataFrame], targets: dict[str, SilverTable], now: dt.datetime,
+                  batch_id: int) -> None:
+    """Run the four silver jobs as of ``now`` unless they are noted for this micro-batch."""
     for kind, src in KINDS.items():
-        target, label = targets[kind], f"{kind}#{batch_id}"
-        if not target.label_committed(label):
-            S.run_silver(kind, bronze[src], target, VersionedTable(spark, target.path + "_rejects"), now, label=label)
+        target, label = targets[kind], str(batch_id)
+        if not target.completed(label):
+            target.quarantine(bronze[src], now)
+            target.apply(bronze[src], S.Runs.single(now), label)
 
 
 def start(spark: SparkSession, weather_source: str, landmark_source: str, base: str, available_now: bool = True):
@@ -38,7 +39,7 @@ def start(spark: SparkSession, weather_source: str, landmark_source: str, base:
     New files of the two bronze tables trigger micro-batches. Each runs as of the newest ingest time
     seen so far, so late files neither move the clock back nor are passed over.
     """
-    targets = {k: VersionedTable(spark, f"{base}/silver_{k}") for k in KINDS}
+    targets = {k: SilverTable(spark, f"{base}/silver_{k}", k) for k in KINDS}
 
     def bronze():
         return {
@@ -51,7 +52,7 @@ def start(spark: SparkSession, weather_source: str, landmark_source: str, base:
             return
         tables = bronze()
         newest = tables["weather"].select("ingested_at").unionByName(tables["landmark"].select("ingested_at"))
-        refresh_batch(spark, tables, targets, newest.agg(F.max("ingested_at")).first()[0], batch_id)
+        refresh_batch(tables, targets, newest.agg(F.max("ingested_at")).first()[0], batch_id)
 
     arrivals = stream_table(spark, weather_source, schemas.BRONZE_PAYLOAD).select("ingested_at").unionByName(
         stream_table(spark, landmark_source, schemas.BRONZE_PAYLOAD).select("ingested_at"))

@@ -34,6 +34,17 @@ def test_second_ingest_of_the_day_appends_nothing(spark):
         assert sorted(r.attempt_id for r in failed) == [2, 7]
 
 
+def test_new_log_rows_append_only_cities_without_a_row_today(spark):
+    locations = spark.createDataFrame([(c, 1.0, 2.0) for c in "AB"], schemas.LOCATIONS)
+    log = [(1, "open-meteo", "A", 1.0, 2.0, T(2026, 3, 5, 3), 200, "first"), (2, "open-meteo", "A", 1.0, 2.0, T(2026, 3, 5, 2), 200, "logged later"),
+           (3, "open-meteo", "B", 1.0, 2.0, T(2026, 3, 5, 4), 200, "new city")]
+    base = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    for count, stored in ((1, {"first"}), (2, {"first"}), (3, {"first", "new city"})):
+        rows = ingest(spark, locations, spark.createDataFrame([], BRONZE), spark.createDataFrame(log[:count], schemas.API_RESPONSES),
+                      "open-meteo", NOW, f"{base}/rows", f"{base}/failed-{count}")
+        assert {r.raw_data for r in rows.collect()} == stored and rows.count() == len(stored)
+
+
 def test_first_cycle_requests_only_what_is_missing(spark):
     locations = spark.createDataFrame([("A", 1.0, 2.0), ("B", 3.0, 4.0)], schemas.LOCATIONS)
     asked = []

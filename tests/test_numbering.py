@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from citylake.operators import number_rows
+from citylake.operators import number_records, number_rows
 
 
 def test_number_rows_matches_brute_force(spark):
@@ -27,3 +27,14 @@ def test_number_rows_with_offset_and_empty_input(spark):
     assert got == [(1, 10), (3, 11), (5, 12)]
     empty = spark.createDataFrame([], "k long")
     assert number_rows(empty, [F.col("k")], "n").count() == 0
+
+
+def test_records_are_numbered_in_file_order(spark):
+    whole = [(f, n) for f, size in (("b.csv", 5), ("a.csv", 3), ("ä.csv", 1)) for n in range(1, size + 1)]
+    gaps = [*whole, ("c.csv", 2), ("c.csv", 7)]
+    for rows in (whole, gaps, [*whole, ("a.csv", 3)], [*gaps, (None, 1)], []):
+        random.Random(1).shuffle(rows)
+        out = number_records(spark.createDataFrame(rows, "file string, line long").repartition(3), "file", "line", "id")
+        got = [(r.file, r.line) for r in out.orderBy("id").collect()]
+        assert got == sorted(rows, key=lambda r: ((r[0] or "").encode(), r[1]))
+        assert sorted(r.id for r in out.collect()) == list(range(1, len(rows) + 1))

@@ -12,6 +12,7 @@ unfinished stage and a rerun with the same ``now`` changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +107,8 @@ def refresh_all(spark: SparkSession, data_dir: str, root: str | None = None) ->
     hotels = _stage(table("bronze_hotel_data"), label,
                     lambda: B.load_hotels(read_table(spark, data_dir, "hotel_csv"), clock.now))
     # The same stored tables as the backfill jobs leave: whichever runs first does the work.
-    silver = {kind: _backfill_job(kind, spark, data_dir) for kind in BACKFILLS}
+    with ThreadPoolExecutor(len(BACKFILLS)) as side_by_side:
+        silver = dict(zip(BACKFILLS, side_by_side.map(lambda kind: _backfill_job(kind, spark, data_dir), BACKFILLS), strict=True))
     return build_models(spark, root, label, silver, restaurants, hotels, clock.now)["profile"]
 
 
@@ -125,9 +127,10 @@ def build_models(spark: SparkSession, root: str, label: str, silver: dict[str, D
         "restaurants": ("stg_restaurant_data", lambda: G.stg_restaurants(restaurants)),
         "hotels": ("stg_hotel_data", lambda: G.stg_hotels(hotels)),
     }
-    models = {}
-    for name, (stored, build) in stg.items():
-        models[name] = _stage(table(stored), label, build)
+    with ThreadPoolExecutor(len(stg)) as side_by_side:
+        staged = side_by_side.map(lambda model: _stage(table(model[0]), label, model[1]), stg.values())
+        models = dict(zip(stg, staged, strict=True))
+    for stored, _ in stg.values():
         point_table(spark, "silver_layer", stored, _path_of(table(stored), label))
     mart = "mart_city_destination_profile"
     models["profile"] = _stage(table(mart), label, lambda: M.city_profile(

@@ -103,6 +103,18 @@ def create_if_absent(spark: SparkSession, schema: StructType, path: str, *partit
     spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partition_by).parquet(path)
 
 
+def overwrite_days(rows: DataFrame, replaced: DataFrame, path: str) -> None:
+    """Put ``rows`` in place of the partitions (``day``) that ``replaced`` stands in; all others stay.
+
+    Spark overwrites only partitions that get a row, so each one gets an empty row too. Readers leave
+    out rows that consist of nulls.
+    """
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema if f.name != "day"]
+    marks = replaced.select("day").distinct().select(*empty, "day")
+    rows.unionByName(marks).hint("rebalance", "day").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
 def materialize(df: DataFrame, layer: str, name: str) -> DataFrame:
     """Rebuild ``layer.name`` in full and return it read back from the catalog.
 

@@ -17,7 +17,7 @@ from citylake.llm.collocations import mine_phrases
 from citylake.llm.jaccard_join import join_similar
 from citylake.llm.lexical_search import rank_documents
 from citylake.llm.license_notices import scan_licenses
-from citylake.llm.passage_dedup import remove_passages, repeated_passages
+from citylake.llm.passage_dedup import without_repeats
 from citylake.llm.repetition import judge_repetition
 from citylake.llm.retrieval_packing import pack_documents
 from citylake.llm.sampling import in_share
@@ -87,7 +87,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def without_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one already holds, and where the rest stood."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
-    return remove_passages(docs, repeated_passages(docs)).select("doc_id", "text", "kept_spans")
+    return without_repeats(docs)
 
 
 def leaked_questions(spark: SparkSession, folder: str) -> DataFrame:

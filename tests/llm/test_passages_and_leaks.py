@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from citylake.llm.benchmark_leaks import find_leaks
-from citylake.llm.passage_dedup import remove_passages, repeated_passages
+from citylake.llm.passage_dedup import remove_passages, repeated_passages, without_repeats
 from citylake.llm.queries import without_shared_passages
 
 
@@ -80,3 +80,50 @@ def test_short_and_slot_heavy_questions_are_found_as_copies(spark):
     for most in (1_000, 0):
         found = {(f.doc_id, f.item_id, f.share, f.changed) for f in find_leaks(docs, items, max_sent=most).collect()}
         assert found == {(i, i // 4, 1.0, False) for i in range(20)}
+
+
+def _repeated_words(texts, least):
+    """For each document the words that lie in a stretch of ``least`` words which an earlier document holds too."""
+    earlier, out = set(), {}
+    for i, text in sorted(texts.items()):
+        words = text.lower().replace(".", " ").replace(",", " ").split()
+        windows = [tuple(words[k:k + least]) for k in range(len(words) - least + 1)]
+        out[i] = {k + n for k, w in enumerate(windows) if w in earlier for n in range(least)}
+        earlier |= set(windows)
+    return out
+
+
+def test_passages_are_cut_to_the_word(spark):
+    r = random.Random(12)
+    texts = {}
+    for i in range(40):
+        words = [f"v{r.randrange(10**6)}" for _ in range(200)]
+        if i >= 10:  # a stretch of an earlier text, from any word to any word
+            source, start, size = texts[r.randrange(10)].split(), r.randrange(100), r.randrange(60, 95)
+            at = r.randrange(len(words))
+            words[at:at] = source[start:start + size]
+        texts[i] = " ".join(w + "." if not w.endswith(".") and r.random() < (0.02, 0.15)[i % 2] else w for w in words) if i < 10 else " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    want, found = _repeated_words(texts, 40), {i: set() for i in texts}
+    for p in repeated_passages(docs).collect():
+        first = len(texts[p.doc_id][:p.start].split())
+        found[p.doc_id] |= set(range(first, first + p.words))
+    assert found == want
+
+
+def test_short_lines_go_only_as_whole_lines(spark):
+    line = "Sign up for our letter and get news of all new things."
+    texts = [f"First own text.\n{line}\nMore here.", f"Second text.\n{line.upper()}\nOther words.", f"Third text. {line} And on it goes."]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, kept_spans string")
+    clean = {c.doc_id: c.text for c in without_repeats(docs).collect()}
+    assert clean == {0: texts[0], 1: "Second text.\n\nOther words.", 2: texts[2]}
+
+
+def test_rows_with_one_id_keep_their_own_spans(spark):
+    r = random.Random(13)
+    passage, own, other = _prose(r, 6), _prose(r, 5), _prose(r, 5)
+    rows = [(1, passage), (5, f"{own} {passage}"), (5, other), (5, None), (5, other), (None, _prose(r, 3))]
+    clean = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(1, passage), (5, own), (5, other), (5, None), (5, other), rows[-1]]
+    assert sorted(((c.doc_id, c.text) for c in clean), key=str) == sorted(want, key=str)
+    assert without_repeats(spark.createDataFrame(rows, "doc_id long, text string").limit(0)).count() == 0

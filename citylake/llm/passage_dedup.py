@@ -5,7 +5,8 @@ chosen by their hash, so a passage is found wherever it was pasted. Units are no
 punctuation and white space don't count) and hashed. Of equal units the earliest ranked one stays and
 all others are repeats. Runs of successive repeats are anchors: each is compared word by word with the
 text around the occurrence that stays, as a passage may begin and end inside a sentence. What then has
-at least ``min_words`` words is removed; of shorter repeats, only the whole lines are.
+at least ``min_words`` words is removed; of shorter repeats, only whole lines of 20 words or more are.
+A text that repeats one word has no places to cut and is only found as a whole.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from citylake.config import ensure_checkpoint_dir
 
 MIN_WORDS = 40  # words of the shortest run that is removed although it begins or ends inside a line
+LINE_WORDS = 20  # words of the shortest repeat of whole lines that is removed; unrelated texts share shorter ones
 ANCHOR_WORDS = 8  # words in whole units of a run; shorter ones recur by chance
 EDGE_WORDS = 4  # words of a unit that tells where the run was copied from
 LONG_SENTENCE = 16  # words of the longest sentence that is one unit
@@ -122,7 +124,7 @@ def _grown(text: str, runs: list[dict], min_words: int) -> list[dict]:
     for s in spans:
         least = min_words
         if words(s["start"], s["end"]) < min_words:
-            least = min(ANCHOR_WORDS, min_words)
+            least = min(LINE_WORDS, min_words)
             s["start"], s["end"] = _whole_lines(text, s["start"], s["end"])
         s["words"] = words(s["start"], s["end"])
         if s["words"] >= least:

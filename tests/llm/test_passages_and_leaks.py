@@ -112,7 +112,7 @@ def test_passages_are_cut_to_the_word(spark):
 
 
 def test_short_lines_go_only_as_whole_lines(spark):
-    line = "Sign up for our letter and get news of all new things."
+    line = "Sign up for our letter and get news of all new things that we make, sell or lend to our friends."
     texts = [f"First own text.\n{line}\nMore here.", f"Second text.\n{line.upper()}\nOther words.", f"Third text. {line} And on it goes."]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, kept_spans string")
     clean = {c.doc_id: c.text for c in without_repeats(docs).collect()}

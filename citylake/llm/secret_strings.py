@@ -17,6 +17,9 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"  # tokens that the models score
+# Numbers of records and rows of few characters look random pair by pair, but hide nothing.
+RECORD_ID = r"(^|[^0-9A-Za-z])[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
+MIN_DIFFERENT = 8  # different characters in a token that the models may call a secret
 KINDS = ("assign", "access", "hex", "random")  # their order breaks ties of spans that start together
 MIN_ASSIGNED = 12  # characters of an assigned value
 MARGIN = 0.5  # mean log-likelihood ratio of a character pair from which on a token is a secret
@@ -88,10 +91,12 @@ def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text", margi
     """Add ``secrets``: spans (start, kind, end) in characters, ordered by start and kind.
 
     ``kind`` indexes KINDS. All pattern spans stay; tokens that the models find are added where they
-    overlap none of these. A null text counts as empty. One pass over whole texts without a shuffle.
+    overlap none of these, unless they are UUIDs or repeat a few characters. A null text counts as empty. One pass over whole texts without a shuffle.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    random = _spans(whole, TOKEN, "random", lambda match: randomness(match, ratios) > margin)
+    varied = lambda match: F.size(F.array_distinct(F.split(match, ""))) >= MIN_DIFFERENT
+    random = _spans(whole, TOKEN, "random", lambda match: (
+        randomness(match, ratios) > margin) & varied(match) & ~match.rlike(RECORD_ID))
     found = docs.withColumn("_known", pattern_spans(whole)).withColumn("_random", random)
     apart = F.filter("_random", lambda r: ~F.exists(
         "_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
@@ -117,13 +122,24 @@ def redact(text: Column, spans: Column, placeholder: str = "[SECRET]") -> Column
 def harvest_samples(docs: DataFrame, text: str = "text") -> DataFrame:
     """Labelled samples from documents: matches of the patterns as secrets, plain words as identifiers.
 
-    The patterns label a value that follows a secret's name, an access key or a hexadecimal string;
-    ordinary identifiers are the longer runs of letters.
+    The patterns label a value that follows a secret's name, an access key or a hexadecimal string.
+    Ordinary identifiers are the longer runs of letters, and names as people give them to files and
+    versions: two successive words of a text, joined with a date or a number that their hash gives.
     """
     value = F.transform(F.regexp_extract_all(F.col(text), F.lit(ASSIGN), F.lit(0)),
                         lambda match: F.regexp_extract(match, ASSIGN, 1))
     secrets = F.concat(F.filter(value, lambda v: F.length(v) >= MIN_ASSIGNED),
                        F.regexp_extract_all(F.col(text), F.lit(ACCESS), F.lit(0)))
     words = F.regexp_extract_all(F.col(text), F.lit(r"\b[A-Za-z_-]{6,}\b"), F.lit(0))
+
+    def dated(word: Column, after: Column) -> Column:
+        chance = F.pmod(F.xxhash64(word, after), F.lit(7200))
+        mark = F.when(chance % 2 == 0, "_").otherwise("-")
+        day = F.date_format(F.date_add(F.lit("2008-01-01").cast("date"), chance.cast("int")), "yyyy-MM-dd")
+        number = F.when(chance % 3 == 0, day).when(chance % 3 == 1, F.replace(day, F.lit("-"))).otherwise(
+            F.concat(F.lit("v"), (chance % 100).cast("string")))
+        return F.concat(word, mark, number, mark, F.coalesce(after, F.lit("")))
+
+    names = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), dated)
     return docs.select(F.explode(secrets).alias("token"), F.lit(True).alias("is_secret")).unionByName(
-        docs.select(F.explode(words).alias("token"), F.lit(False).alias("is_secret")))
+        docs.select(F.explode(F.concat(words, names)).alias("token"), F.lit(False).alias("is_secret")))

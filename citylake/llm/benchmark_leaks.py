@@ -119,7 +119,7 @@ def _windows(
 
     if len(hashes) >= size:
         slots = np.append(0, np.cumsum(is_slot))
-        mostly_slots = 2 * (slots[size:] - slots[:-size]) > size
+        mostly_slots = 2 * (slots[size:] - slots[:-size]) >= size
         at = np.flatnonzero(~mostly_slots)
         keep(_rolled(hashes, size)[at], at, size, False)
         if len(at) < len(mostly_slots):
@@ -170,8 +170,8 @@ def find_leaks(
     question's windows that the document holds) and ``changed`` (whether a number, name or unit
     differs). Documents without a leak have no row. Null and empty texts match nothing; repeated rows
     give one result. A question of fewer than ``window`` tokens is found wherever its words follow each
-    other. The share is that of all windows or, where it is higher, that of the windows that are
-    templates. Only the benchmark's hashes reach the driver, and only up to ``max_sent``.
+    other. The share is that of all windows or, where it is higher and at least half of the windows
+    are templates, that of the templates: few words between many names are no question. Only the benchmark's hashes reach the driver, and only up to ``max_sent``.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
@@ -200,6 +200,8 @@ def find_leaks(
     whole = passages.where(consistent).groupBy("doc_id", "item_id").agg(
         F.min("start").alias("start"), distinct("held"), distinct("held_templates"),
         F.max(F.exists("pairs", lambda p: p["q"] != p["d"])).alias("changed"))
-    share = F.greatest(F.col("held") / F.col("windows"), F.try_divide("held_templates", "templates"))
+    of_all = F.col("held") / F.col("windows")
+    share = F.when(2 * F.col("templates") >= F.col("windows"),
+                   F.greatest(of_all, F.col("held_templates") / F.col("templates"))).otherwise(of_all)
     return whole.join(sizes, "item_id").withColumn("share", share).where(F.col("share") >= min_share).select(
         "doc_id", "item_id", "start", "share", "changed")

@@ -127,3 +127,13 @@ def test_rows_with_one_id_keep_their_own_spans(spark):
     want = [(1, passage), (5, own), (5, other), (5, None), (5, other), rows[-1]]
     assert sorted(((c.doc_id, c.text) for c in clean), key=str) == sorted(want, key=str)
     assert without_repeats(spark.createDataFrame(rows, "doc_id long, text string").limit(0)).count() == 0
+
+
+def test_few_words_between_other_names_are_no_leak(spark):
+    names = "Which of these is {} {} {} {}"
+    longer = "Say which of these towns is oldest: {} {} {} {} {} {} {} {} {} {} {} {}"
+    here, there = [f"Town{c}" for c in "abcdefghijkl"], [f"Hill{c}" for c in "abcdefghijkl"]
+    items = spark.createDataFrame([(1, names.format(*here)), (2, longer.format(*here))], "item_id long, text string")
+    texts = [f"We asked: {t.format(*towns)}" for t in (names, longer) for towns in (here, there)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(f.doc_id, f.item_id) for f in find_leaks(docs, items).collect()} == {(0, 1), (2, 2)}

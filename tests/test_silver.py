@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 import tempfile
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from citylake.functions import midnight
 from citylake.operators import replace_range
+from citylake.plans import payloads as P
 from citylake.plans import silver as S
 from citylake.plans.refresh import replay_runs
 from citylake.sinks import VersionedTable
@@ -149,3 +151,17 @@ def test_replay_resumes_after_last_committed_run(spark):
 def test_midnight_reads_dates_at_start_of_day(spark):
     df = spark.createDataFrame([(D(2026, 3, 4),)], "d date")
     assert df.select(midnight(F.col("d"))).first()[0] == T(2026, 3, 4)
+
+
+def test_hours_by_day_equal_hours_one_by_one(spark):
+    # Made-up times: out of order, a day that comes twice, one that is no time, and an array that is longer.
+    raw = json.loads(forecast(D(2026, 3, 4), [20.0], hours=40))
+    times = raw["hourly"]["time"]
+    raw["hourly"]["time"] = [*times[20:], "never", None, *times[:18]]
+    raw["hourly"]["rain"].append(1.0)
+    rows = [bronze_row(1, "A", T(2026, 3, 4), json.dumps(raw)),
+            bronze_row(2, "B", T(2026, 3, 4), forecast(D(2026, 3, 4), [20.0], hours=0))]
+    valid = P.parse_forecasts(_bronze(spark, rows), ["hourly"]).where(P.forecast_reason(["hourly"]).isNull())
+    by_day = P.hourly_rows_by_day(valid)
+    assert by_day.where(~F.to_date("date").eqNullSafe(F.col("day"))).isEmpty()
+    assert sorted(by_day.drop("day").collect(), key=lambda r: r.idx) == sorted(P.hourly_rows(valid).collect(), key=lambda r: r.idx)

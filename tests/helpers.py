@@ -31,3 +31,10 @@ def assert_same_rows(spark_df, duck_rows, duck_cols):
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
     for a, b in zip(got, want):
         assert a == b, f"first difference:\n spark {a}\n sql   {b}"
+
+
+def shuffle_files(spark) -> dict[str, int]:
+    """Name and size of the shuffle files that the local session has on disk."""
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    found = [files.apply(i) for i in range(files.size())]
+    return {f.getName(): f.length() for f in found if f.getName().startswith("shuffle_") and f.getName().endswith(".data")}

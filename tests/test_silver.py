@@ -15,6 +15,7 @@ from citylake.plans import payloads as P
 from citylake.plans import silver as S
 from citylake.plans.refresh import replay_runs
 from citylake.sinks import VersionedTable
+from helpers import shuffle_files
 from payload_builders import BRONZE, bronze_row, forecast, pois
 
 D = dt.date
@@ -165,3 +166,16 @@ def test_hours_by_day_equal_hours_one_by_one(spark):
     by_day = P.hourly_rows_by_day(valid)
     assert by_day.where(~F.to_date("date").eqNullSafe(F.col("day"))).isEmpty()
     assert sorted(by_day.drop("day").collect(), key=lambda r: r.idx) == sorted(P.hourly_rows(valid).collect(), key=lambda r: r.idx)
+
+
+def test_hourly_backfill_shuffles_few_bytes_for_each_hour(spark):
+    r = random.Random(5)
+    rows = []
+    for k in range(60):
+        raw = json.loads(forecast(D(2026, 3, 1) + dt.timedelta(days=k // 10), [20.0], hours=168))
+        raw["hourly"]["temperature_2m"] = [round(r.uniform(0, 40), 1) for _ in range(168)]
+        rows.append(bronze_row(k, f"city {k % 10}", T(2026, 3, 1, 1) + dt.timedelta(days=k // 10), json.dumps(raw)))
+    bronze, before = _bronze(spark, rows), shuffle_files(spark)
+    S.hourly_backfill(bronze, S.Runs(T(2026, 3, 1, 12), 6)).collect()
+    written = sum(size for name, size in shuffle_files(spark).items() if name not in before)
+    assert written < 45 * 60 * 168, written

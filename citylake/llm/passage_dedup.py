@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citylake.config import ensure_checkpoint_dir
+from citylake.config import checkpoint_alone
 
 MIN_WORDS = 40  # words of the shortest run that is removed although it begins or ends inside a line
 LINE_WORDS = 20  # words of the shortest repeat of whole lines that is removed; unrelated texts share shorter ones
@@ -170,9 +170,8 @@ def _repeated_runs(keyed: DataFrame) -> DataFrame:
 
 def _with_passages(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
     """``_keyed`` documents and their ``_passages``, null or an array of start, end, words and first_doc_id."""
-    ensure_checkpoint_dir(docs.sparkSession)
     keyed = _keyed(docs, doc_id, text)
-    runs = _repeated_runs(keyed.select("_key", "_text")).checkpoint()
+    runs = checkpoint_alone(_repeated_runs(keyed.select("_key", "_text")))
     edges = runs.select("_key", "run", F.explode("edges").alias("e")).select("_key", "run", "e.*")
     # A document is asked once for each place, however many copies there are.
     places = edges.select("source", "at", "left").distinct().groupBy(F.col("source").alias("_key")).agg(

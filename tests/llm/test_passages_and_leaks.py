@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
 
 from citylake.llm.benchmark_leaks import find_leaks
 from citylake.llm.passage_dedup import remove_passages, repeated_passages, without_repeats
 from citylake.llm.queries import without_shared_passages
+from helpers import shuffle_files
 
 
 def _prose(r, sentences, words=10):
@@ -29,6 +31,18 @@ def test_later_copies_of_a_passage_go(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_unit_shuffles_go_once_the_runs_are_found(spark):
+    r = random.Random(6)
+    docs = spark.createDataFrame([(i, _prose(r, 30)) for i in range(50)], "doc_id long, text string")
+    before = shuffle_files(spark)
+    found = without_repeats(docs)
+    end = time.monotonic() + 20  # Spark removes them in the background
+    while left := shuffle_files(spark).keys() - before.keys():
+        assert time.monotonic() < end, left
+        time.sleep(0.1)
+    assert found.count() == 50
+
+
 def test_all_documents_come_back_without_shared_passages(spark, tmp_path):
     r = random.Random(4)
     passage, own = _prose(r, 6), _prose(r, 5)

@@ -163,7 +163,7 @@ def test_hours_by_day_equal_hours_one_by_one(spark):
     rows = [bronze_row(1, "A", T(2026, 3, 4), json.dumps(raw)),
             bronze_row(2, "B", T(2026, 3, 4), forecast(D(2026, 3, 4), [20.0], hours=0))]
     valid = P.parse_forecasts(_bronze(spark, rows), ["hourly"]).where(P.forecast_reason(["hourly"]).isNull())
-    by_day = P.hourly_rows_by_day(valid)
+    by_day = P.hours_of_days(P.hourly_days(valid))
     assert by_day.where(~F.to_date("date").eqNullSafe(F.col("day"))).isEmpty()
     assert sorted(by_day.drop("day").collect(), key=lambda r: r.idx) == sorted(P.hourly_rows(valid).collect(), key=lambda r: r.idx)
 
@@ -179,3 +179,15 @@ def test_hourly_backfill_shuffles_few_bytes_for_each_hour(spark):
     S.hourly_backfill(bronze, S.Runs(T(2026, 3, 1, 12), 6)).collect()
     written = sum(size for name, size in shuffle_files(spark).items() if name not in before)
     assert written < 45 * 60 * 168, written
+
+
+def test_only_the_last_forecast_of_each_day_is_taken_apart(spark, monkeypatch):
+    rows = [bronze_row(10 * k + c, f"city {c}", T(2026, 3, 1, 1) + dt.timedelta(days=k // 2),
+                       forecast(D(2026, 3, 1) + dt.timedelta(days=k // 2), [20.0 + k], hours=72))
+            for k in range(8) for c in range(5)]
+    taken, take_apart = [], P.hours_of_days
+    monkeypatch.setattr(P, "hours_of_days", lambda days, **keep: taken.append(days.count()) or take_apart(days, **keep))
+    bronze = _bronze(spark, rows)
+    assert S.hourly_backfill(bronze, S.Runs(T(2026, 3, 1, 12), 4)).count() == 5 * 6 * 24
+    assert S.hourly_history(bronze).count() == 5 * 6 * 24
+    assert taken == [5 * 6, 5 * 6]  # of 5 * 8 * 3 days in all forecasts

@@ -12,6 +12,7 @@ sequences whose lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from citylake.config import ensure_checkpoint_dir
-from citylake.llm.text_batches import in_slices
+from citylake.llm.text_batches import in_slices, utf8_bytes
 
 WINDOW = 4096  # tokens in a sequence
 END_ID = 2  # closes each document
@@ -34,9 +35,10 @@ SHARD_SAMPLE = 64  # documents for each shard that the tree is learned from
 MAX_SAMPLE = 200_000  # documents in the whole sample, 51 MB of sketches
 SKETCH = 64  # dimensions of a document's sketch
 K1, B = 1.2, 0.75  # BM25: saturation of term counts, weight of the document length
-_CACHED_WORDS = 300_000  # words whose ids a task's process keeps
+_CACHED_WORDS = 300_000  # words whose ids a task's process keeps, and as many that it used before them
 
-_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"  # letters whose lower case is one letter too
+_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "ªºµ")  # their lower case is one letter too
+_ONLY_LETTERS = f"^[{_LETTERS}]+$"
 
 _PIECES = pa.list_(pa.struct([("doc_tokens", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                               ("ids_crc32", pa.int64()), ("ids", pa.binary())]))
@@ -46,13 +48,14 @@ _PACKED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens lon
 class _WordTokenizer:
     """Token ids of texts, from the ids of their words.
 
-    White space always ends a token of this vocabulary, and so does a full stop or comma behind a
-    letter. Each word is therefore encoded once, in lower case and without its closing mark, and kept.
+    White space always ends a token of this vocabulary, and so do ASCII marks behind a letter. Each word
+    is therefore encoded once, in lower case and without its closing marks, and kept while it is in use.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.ids: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.closes[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
@@ -73,33 +76,38 @@ class _WordTokenizer:
         """Ids of each text."""
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        distinct, index = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
-        marked = pc.or_(pc.ends_with(distinct, "."), pc.ends_with(distinct, ","))
-        stem = pc.if_else(marked, pc.utf8_slice_codeunits(distinct, 0, -1), distinct)
-        plain = pc.match_substring_regex(stem, _LETTERS)
-        mark = pc.if_else(pc.and_(plain, marked), pc.utf8_slice_codeunits(distinct, -1), "")
+        distinct = coded.dictionary
+        stem = pc.utf8_rtrim(distinct, string.punctuation)
+        plain = pc.match_substring_regex(stem, _ONLY_LETTERS)
+        marks = pc.if_else(plain, pc.utf8_ltrim(distinct, _LETTERS), "")
         stem = pc.if_else(plain, pc.utf8_lower(stem), distinct)
-        # Each distinct word is a stem and a closing mark, which may be empty.
-        parts = pa.concat_arrays([stem, mark]).dictionary_encode()
-        names, part = parts.dictionary.to_pylist(), parts.indices.to_numpy(zero_copy_only=False)
-
+        # Each distinct word is a stem and closing marks, which may be empty.
+        parts = pa.concat_arrays([stem, marks]).dictionary_encode()
+        ids = self._ids_of(parts.dictionary)
+        joined = pc.binary_join_element_wise(
+            ids.take(parts.indices[:len(distinct)]), ids.take(parts.indices[len(distinct):]), pa.scalar(b"", ids.type))
+        data, bounds = utf8_bytes(joined.take(coded.indices))
+        ends = bounds[np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))].tolist()
+        return [data[a:b].view("<u4") for a, b in zip([0, *ends], ends)]
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words, as bytes."""
+        strings = lambda array: array.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+        names = strings(words)
         if len(self.ids) > _CACHED_WORDS:
-            self.ids = {}
-        known = self.ids.get
-        missing = pa.array([known(n) is None for n in names], pa.bool_())
-        letters = pc.match_substring_regex(parts.dictionary, _LETTERS)
-        new = lambda mask: parts.dictionary.filter(pc.and_(missing, mask)).to_pylist()
-        self._learn(new(letters), new(pc.invert(letters)))
-        ids = list(map(known, names))
-        data, size = np.frombuffer(b"".join(ids), dtype="<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        first = np.cumsum(size) - size
-
-        sequence = np.stack([part[:len(distinct)][index], part[len(distinct):][index]], axis=1).ravel()
-        sizes = size[sequence]
-        ends = np.cumsum(sizes)
-        tokens = data[np.repeat(first[sequence] - ends + sizes, sizes) + np.arange(sizes.sum())]
-        bounds = 2 * np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))
-        return np.split(tokens, np.append(0, ends)[bounds][:-1])
+            self.ids, self.older = {}, self.ids
+        found = list(map(self.ids.get, names))
+        for i in [i for i, known in enumerate(found) if known is None]:
+            found[i] = self.older.get(names[i])
+            if found[i] is not None:
+                self.ids[names[i]] = found[i]
+        missing = [i for i, known in enumerate(found) if known is None]
+        new = words.take(pa.array(missing, pa.int64()))
+        letters = pc.match_substring_regex(new, _ONLY_LETTERS)
+        self._learn(strings(new.filter(letters)), strings(new.filter(pc.invert(letters))))
+        for i in missing:
+            found[i] = self.ids[names[i]]
+        return pa.array(found, pa.large_binary())
 
 
 @lru_cache(maxsize=2)

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from citylake.llm import retrieval_packing
 from citylake.llm.retrieval_packing import _WordTokenizer, pack_documents
 
 
@@ -21,7 +22,8 @@ def vocabulary():
 
 
 TEXTS = [None, "", "a", " \n ", "Élan's ÀB, c.d. e,f.. 12.5 <|endoftext|> x<|startoftext|>. ß.", "İstanbul Σίσυφος ΟΔΟΣ\x85a\xa0b\tc\r\nd　e",
-         "é ́x ª º µ", "日本語 text, mixed. \U0001d4b3"]
+         "é ́x ª º µ", "日本語 text, mixed. \U0001d4b3",
+         "Río!!, a_b_ x%%%. don't it's' É<|endoftext|>! z<| ~_~ (w) v``"]
 
 
 def test_word_ids_equal_whole_text_ids(vocabulary):
@@ -30,6 +32,16 @@ def test_word_ids_equal_whole_text_ids(vocabulary):
     assert [i.tolist() for i in ids] == [whole.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
+def test_words_in_use_are_encoded_once(vocabulary, monkeypatch):
+    monkeypatch.setattr(retrieval_packing, "_CACHED_WORDS", 3)
+    tokenizer, encoded = _WordTokenizer(vocabulary), []
+    learn = tokenizer._learn
+    monkeypatch.setattr(tokenizer, "_learn", lambda *words: encoded.extend(sum(words, [])) or learn(*words))
+    for new in ("north", "south", "east", "west"):
+        tokenizer(pa.array([f"river stone!! River%% {new} cloud.", "cloud, stone"]))
+    assert sorted(encoded) == sorted({*"river stone cloud north south east west".split(), "!!", "%%", ".", ",", ""})
+
+
 def test_every_token_lies_in_one_piece(spark, vocabulary):
     r = random.Random(7)
     texts = TEXTS + [" ".join(r.choices("one two three four five six".split(), k=r.randrange(1, 400))) for _ in range(60)]
